@@ -1,5 +1,5 @@
 -- Customer ids grouped by transitively shared normalised emails; smallest id names the group.
-WITH RECURSIVE stg_customers AS (
+WITH stg_customers AS (
     SELECT customer_id, nome AS customer_name, email, cidade AS city, estado AS state,
            CAST(signup_date AS TIMESTAMP) AS signup_date, is_active
     FROM raw_customers
@@ -13,7 +13,7 @@ edges AS (
     FROM links a JOIN links b ON a.email_key = b.email_key
     WHERE a.email_key IS NOT NULL
 ),
-reach(node, other) AS (
+RECURSIVE reach(node, other) AS (
     SELECT DISTINCT customer_id, customer_id FROM stg_customers
     UNION
     SELECT r.node, e.dst FROM reach r JOIN edges e ON r.other = e.src

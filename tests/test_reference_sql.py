@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from freguesia.plans import churn, customers, quality, reports, rfm, staging
+from freguesia.plans import churn, customers, pipeline, quality, reports, rfm, staging
+from freguesia.streaming import jobs as streaming
 from freguesia.plans.reference_sql import reference_sql
 
 from compare import assert_same
@@ -55,6 +56,13 @@ JOBS = {
     "item_price_mismatches": quality.run_item_price_mismatches,
     "raw_data_quality_summary": quality.run_raw_data_quality_summary,
     "customer_identity_clusters": quality.run_customer_identity_clusters,
+    "raw_table_load": pipeline.run_raw_table_load,
+    "streaming_order_ingest": streaming.run_streaming_order_ingest,
+    "streaming_customer_order_stats": streaming.run_streaming_customer_order_stats,
+    "streaming_customer_item_stats": streaming.run_streaming_customer_item_stats,
+    "streaming_daily_revenue": streaming.run_streaming_daily_revenue,
+    "streaming_rfm_segment_counts": streaming.run_streaming_rfm_segment_counts,
+    "streaming_item_enrichment": streaming.run_streaming_item_enrichment,
 }
 
 SQL = reference_sql()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freguesia.operators.customer_stats import customer_item_stats, customer_order_stats
+from freguesia.operators.customer_stats import customer_item_stats, customer_order_stats, customer_product_units
 from freguesia.plans.common import staged_order_items, staged_orders
 from freguesia.session import DEFAULT_AS_OF
 
@@ -56,6 +56,11 @@ def run_customer_item_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_item_stats(staged_orders(spark, tables_dir), staged_order_items(spark, tables_dir))
 
 
+def run_customer_product_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per (customer, product) over lines matched to staged orders of every status."""
+    return customer_product_units(staged_orders(spark, tables_dir), staged_order_items(spark, tables_dir))
+
+
 def run_approx_unique_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_unique_products(staged_orders(spark, tables_dir), staged_order_items(spark, tables_dir))
 

@@ -24,6 +24,7 @@ def build_session(app_name: str = "freguesia", master: str | None = None, conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     settings.update(conf or {})
     for key, value in settings.items():

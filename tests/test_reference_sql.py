@@ -25,6 +25,7 @@ JOBS = {
     "rfm_segment_migration": rfm.run_rfm_segment_migration,
     "customer_order_stats": customers.run_customer_order_stats,
     "customer_item_stats": customers.run_customer_item_stats,
+    "customer_product_units": customers.run_customer_product_units,
     "churn_features": churn.run_churn_features,
     "churn_rate": churn.run_churn_rate,
     "churn_rate_by_threshold": churn.run_churn_rate_by_threshold,

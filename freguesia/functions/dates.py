@@ -34,10 +34,16 @@ def lookback_cutoff(as_of: str | _dt.datetime | None, days: int) -> Column:
 
 
 def month_start(ts: str | Column) -> Column:
-    """First instant of the timestamp's calendar month, still without zone."""
-    return F.date_trunc("month", _col(ts)).cast("timestamp_ntz")
+    """First instant of the timestamp's calendar month, still without zone.
+
+    Built from the calendar fields rather than ``date_trunc``, which goes through the session
+    time zone and lands on 01:00 where a daylight-saving change skips midnight.
+    """
+    t, zero = _col(ts), F.lit(0)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.lit(1), zero, zero, zero)
 
 
 def day_start(ts: str | Column) -> Column:
-    """Midnight that starts the timestamp's calendar day, still without zone."""
-    return F.date_trunc("day", _col(ts)).cast("timestamp_ntz")
+    """Midnight that starts the timestamp's calendar day, in any session time zone."""
+    t, zero = _col(ts), F.lit(0)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), zero, zero, zero)

@@ -65,3 +65,17 @@ def test_keys_ignore_case_and_surrounding_space(spark):
     df = spark.createDataFrame([("  Ana@Mail.TEST ", " sp "), ("", "  "), (None, None)], "e string, s string")
     got = [(r["e"], r["s"]) for r in df.select(email_key("e").alias("e"), state_key("s").alias("s")).collect()]
     assert got == [("ana@mail.test", "SP"), (None, None), (None, None)]
+
+
+def test_calendar_starts_ignore_the_session_time_zone(spark):
+    from freguesia.functions.dates import day_start, month_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # Midnight did not exist in this zone on 2018-11-04 (clocks jumped to 01:00).
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        df = spark.createDataFrame([(dt.datetime(2018, 11, 4, 0, 30),)], "t timestamp_ntz")
+        row = df.select(day_start("t").alias("d"), month_start("t").alias("m")).first()
+        assert (row["d"], row["m"]) == (dt.datetime(2018, 11, 4), dt.datetime(2018, 11, 1))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -1,6 +1,6 @@
 """Declared schemas of the raw input tables.
 
-Column names and status values are Portuguese and part of the input contract. Every column is
+Column names and status values are Portuguese and part of the input format. Every column is
 nullable: the raw layer keeps rows exactly as delivered.
 """
 

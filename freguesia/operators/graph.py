@@ -1,13 +1,10 @@
-"""Connected components of a bipartite node-key graph, by min-label propagation.
+"""Connected components as Spark joins, by alternating star contraction.
 
-Nodes (customer ids) link through shared keys (normalised emails). Every node starts with its
-own id as label. Each round sends the smallest label of each key's nodes back to all of them,
-then lets every node take the label of its label (pointer jumping), which halves long chains.
-Rounds repeat until no label changes; labels are checkpointed each round so the plan stays
-short however many rounds a graph needs.
-
-Everything is a join or a grouped minimum, so a key shared by a huge number of nodes is reduced
-map-side, and no node list is ever gathered in one place.
+Each round turns the links into stars around the smallest node in reach: first every node passes its
+smallest neighbour on to its larger neighbours, then to its smaller ones. Whatever the order of
+the ids, chains shrink by a constant factor a round, so the number of rounds grows with the logarithm
+of the longest chain. Rounds repeat until no link changes, and each one is checkpointed to keep the
+plan short. No node list is gathered in one place: a round is grouped minimums and joins.
 """
 
 from __future__ import annotations
@@ -18,30 +15,46 @@ from pyspark.sql import functions as F
 from freguesia.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node id of each node's component.
+def _stars(links: DataFrame) -> DataFrame:
+    """One round over links (node, to) with to < node; the result has the same components."""
+    both = links.select("node", "to").union(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+    least = both.groupBy("node").agg(F.min("to").alias("least"))
+    outward = both.join(least, "node").where(F.col("to") > F.col("node"))
+    outward = outward.select(F.col("to").alias("node"), F.least("node", "least").alias("to")).distinct()
+    least = outward.groupBy("node").agg(F.min("to").alias("least"))
+    inward = outward.join(least, "node").where(F.col("to") != F.col("least")).select(F.col("to").alias("node"), F.col("least").alias("to"))
+    return inward.union(least.select("node", F.col("least").alias("to"))).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(node, to))")).first())
 
-    ``nodes``: one column ``node`` (distinct, non-NULL). ``edges``: ``node`` and ``key``; nodes
-    that share a key are linked. Returns ``node`` and ``component``.
+
+def link_components(links: DataFrame) -> DataFrame:
+    """Smallest node reachable from each node that has a link.
+
+    ``links``: two columns of one orderable type, a link per row in either direction; repeated
+    links, links of a node to itself and NULLs do no harm. Returns ``node`` and ``component`` for
+    the nodes linked with another one.
+    """
+    checkpoint_root(links.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in links.columns)
+    stars = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct().checkpoint()
+    before, now = None, _state(stars)
+    while now != before:
+        stars = _stars(stars).checkpoint()
+        before, now = now, _state(stars)
+    members = stars.select("node", F.col("to").alias("component"))
+    return members.union(stars.select("to", "to").distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest node id of each node's component, where nodes that share a key are linked.
+
+    ``nodes``: one column ``node`` (distinct, non-NULL). ``edges``: ``node`` and ``key``. Returns
+    ``node`` and ``component``. Keys with a single node never enter the rounds.
     """
-    checkpoint_root(nodes.sparkSession)
-    links = edges.where(F.col("key").isNotNull()).select("node", "key").distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offered"))
-        stepped = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offered", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the current label of the node named by the label.
-        jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "before"), "node").where(F.col("label") != F.col("before")).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+    shared = edges.where(F.col("key").isNotNull() & F.col("node").isNotNull()).groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    links = edges.join(shared.where("hub < last"), "key").select("node", "hub")
+    found = link_components(links)
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from freguesia.llm.tables import read_documents
-from freguesia.llm.text_arrays import text_blocks
+from freguesia.llm.text_arrays import distinct_words, spread, text_blocks
 
 MARK = "▁"
 #: Distinct words and pairs of pieces that a worker remembers before it starts afresh.
@@ -169,11 +169,8 @@ class PieceModel:
         filled = offsets[:-1][np.diff(offsets) > 0]
         begins[filled] = True
         starts = np.flatnonzero(begins)
-        spans = pa.array(np.append(starts, len(data)), pa.int64()).buffers()[1]
-        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, spans, pa.py_buffer(data)])
-        codes = words.dictionary_encode()
-        distinct = [w.replace(" ", MARK) for w in codes.dictionary.to_pylist()]
-        codes = codes.indices.to_numpy().astype(np.int64)
+        words, codes = distinct_words(data, starts)
+        distinct = [w.replace(" ", MARK) for w in words]
         # The first word of a text gets a marker of its own.
         first = np.searchsorted(starts, filled)
         opening: dict[str, int] = {}
@@ -182,12 +179,7 @@ class PieceModel:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.encode_words(sorted({w for w in distinct if w not in self.known}))
-        found = [self.known[w] for w in distinct]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        joined = np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
-        at = np.cumsum(lengths) - lengths
-        upto = np.concatenate([[0], np.cumsum(lengths[codes])])
-        ids = joined[np.repeat(at[codes] - upto[:-1], lengths[codes]) + np.arange(upto[-1])]
+        ids, upto = spread([self.known[w] for w in distinct], codes)
         return ids, upto[np.searchsorted(starts, offsets)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:

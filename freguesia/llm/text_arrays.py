@@ -69,3 +69,19 @@ def prefix_hashes(data: np.ndarray, values: np.ndarray) -> np.ndarray:
 def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of the bytes of each range, whatever its place."""
     return (sums[ends] - sums[starts]) * powers(len(sums), inverse=True)[starts]
+
+
+def distinct_words(data: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Distinct strings among the pieces of ``data`` that begin at ``starts``, and the number of each piece's string."""
+    spans = pa.array(np.append(starts, len(data)), pa.int64()).buffers()[1]
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, spans, pa.py_buffer(data)]).dictionary_encode()
+    return words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64)
+
+
+def spread(found: list[list[int]], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists named by ``codes``, joined, and where each begins (one more than codes)."""
+    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    joined = np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
+    at = np.cumsum(lengths) - lengths
+    upto = np.concatenate([[0], np.cumsum(lengths[codes])])
+    return joined[np.repeat(at[codes] - upto[:-1], lengths[codes]) + np.arange(upto[-1])], upto

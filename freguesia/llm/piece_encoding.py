@@ -28,11 +28,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from freguesia.llm.tables import read_documents
-from freguesia.llm.text_arrays import distinct_words, spread, text_blocks
+from freguesia.llm.text_arrays import distinct_words, packed_ids, spread, text_blocks
 
 MARK = "▁"
 #: Distinct words and pairs of pieces that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 class PieceModel:
@@ -64,7 +64,7 @@ class PieceModel:
             at[""] = i
         self.halves = {p: self._halves(p) for p in self.pieces if len(p) > 1}
         self.follows: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def merged(self, word: str, until: int = 1) -> list[str]:
         """Pieces of ``word`` by merging the best neighbours again and again, while more than ``until`` are left."""
@@ -129,7 +129,7 @@ class PieceModel:
         trie, follows, before = self.trie, self.follows, ""
         for word in words:
             if MARK + MARK in word:  # pieces of markers alone share one rank, which breaks the rule on neighbours
-                self.known[word] = self._ids(self.merged(word))
+                self.known[word] = packed_ids(self._ids(self.merged(word)))
                 continue
             shared = 0
             for a, b in zip(word, before):
@@ -159,7 +159,7 @@ class PieceModel:
                 else:
                     ids.append(last[at])
                 at = start[at]
-            self.known[word] = ids[::-1]
+            self.known[word] = packed_ids(ids[::-1])
             before = word
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -208,7 +208,10 @@ def encode(docs: DataFrame, proto: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(proto)
         for batch in batches:
-            for first, last, data, offsets in text_blocks(pc.replace_substring(batch.column(1), MARK, " "), 1 << 23):
+            texts = batch.column(1)
+            if pc.any(pc.match_substring(texts, MARK)).as_py():
+                texts = pc.replace_substring(texts, MARK, " ")
+            for first, last, data, offsets in text_blocks(texts, 1 << 22):
                 ids, at = model.encode(data, offsets)
                 whole, ends = memoryview(data), offsets.tolist()
                 same = [t == whole[a:b] for t, a, b in zip(model.decode(ids, at), ends[:-1], ends[1:])]

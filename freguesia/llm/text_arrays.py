@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,16 +21,20 @@ def text_blocks(column: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[in
     Offsets are relative to the bytes, one more than rows. Nulls count as empty. A longer text is a
     run of its own.
     """
-    column = pc.fill_null(column, "").cast(pa.large_string())
     if not len(column):
         return
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    if column.null_count:
+        column = pc.fill_null(column, "")
+    kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    offsets = np.frombuffer(column.buffers()[1], kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + max_bytes, side="right")) - 1)
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+    # Idle workers would otherwise hold on to the memory of their largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -78,10 +83,15 @@ def distinct_words(data: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.
     return words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64)
 
 
-def spread(found: list[list[int]], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists named by ``codes``, joined, and where each begins (one more than codes)."""
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    joined = np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
+def packed_ids(ids: list[int]) -> bytes:
+    """Ids as 32-bit numbers; a worker remembers many short lists, which take far more room."""
+    return array("i", ids).tobytes()
+
+
+def spread(found: list[bytes], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The packed ids named by ``codes``, joined, and where each begins (one more than codes)."""
+    lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    joined = np.frombuffer(b"".join(found), np.int32)
     at = np.cumsum(lengths) - lengths
     upto = np.concatenate([[0], np.cumsum(lengths[codes])])
     return joined[np.repeat(at[codes] - upto[:-1], lengths[codes]) + np.arange(upto[-1])], upto

@@ -27,14 +27,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freguesia.llm.tables import read_documents
-from freguesia.llm.text_arrays import distinct_words, spread, text_blocks
+from freguesia.llm.text_arrays import distinct_words, packed_ids, spread, text_blocks
 from freguesia.session import fresh_folder
 
 #: Ids of a block, if its documents allow; bits between two stored counts of ones.
 BLOCK = 1 << 20
 STEP = 512
 #: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
+PART = "\x01"
 
 
 class WaveletMatrix:
@@ -124,7 +125,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.digits = (self.tokenizer.get_vocab_size() - 1).bit_length()
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.lower = np.arange(256, dtype=np.uint8)
         self.lower[65:91] += 32
         self.blank = np.zeros(256, bool)
@@ -132,6 +133,21 @@ class WordTokenizer:
         self.letter = np.zeros(256, bool)
         self.letter[97:123] = self.letter[65:91] = True
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words many at a time, parted by a character that has one id and is in none of them."""
+        alone = [w for w in words if PART in w]
+        self.known.update(zip(alone, map(packed_ids, self._ids(alone))))
+        words = [w for w in words if PART not in w]
+        chunks = [words[i : i + 500] for i in range(0, len(words), 500)]
+        (part,) = self._ids([PART])[0]
+        for chunk, ids in zip(chunks, self._ids([f" {PART} ".join(c) for c in chunks])):
+            ids = np.array(ids, np.int32)
+            ends, whole = (np.append(np.flatnonzero(ids == part), len(ids)) * 4).tolist(), ids.tobytes()
+            self.known.update(zip(chunk, (whole[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends))))
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts joined, and the offsets of each text's ids."""
         if b"<|" not in data.tobytes():  # names of special tokens are told apart by case
@@ -145,7 +161,7 @@ class WordTokenizer:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        self._learn(new)
         ids, upto = spread([self.known[w] for w in words], codes)
         return ids, upto[np.searchsorted(starts, offsets)]
 

@@ -1,8 +1,8 @@
 """Seeded stratified train/test split with exact class quotas.
 
 ``DataFrame.sampleBy`` draws each row independently, so the held-out count varies with the seed
-and the partitioning. Here the held-out count is exactly ceil(fraction * n), shared between the
-classes by largest remainder, and the rows of each class are taken in the order of a seeded hash
+and the partitioning. Here the held-out count is exactly ceil(fraction * n): each class gives the
+whole part of its own fraction, and rows still missing come from the largest remainders, and the rows of each class are taken in the order of a seeded hash
 of their values. The same seed and input therefore give the same split at any partitioning.
 """
 
@@ -18,11 +18,11 @@ from freguesia.operators.ranking import global_rank
 
 
 def class_quotas(class_counts: dict, test_fraction: float) -> dict:
-    """Held-out rows per class: ceil(fraction * n) in total, shared by largest remainder."""
+    """Held-out rows per class: the floor of its fraction, and one more by largest remainder up to ceil(fraction * n)."""
     n = sum(class_counts.values())
     fraction = Fraction(test_fraction).limit_denominator(1_000_000)
     test_rows = math.ceil(fraction * n)
-    exact = {c: Fraction(test_rows * k, n) for c, k in class_counts.items()}
+    exact = {c: fraction * k for c, k in class_counts.items()}
     quotas = {c: math.floor(v) for c, v in exact.items()}
     leftover = test_rows - sum(quotas.values())
     by_remainder = sorted(exact, key=lambda c: (-(exact[c] - quotas[c]), str(c)))

@@ -15,8 +15,10 @@ nine-feature model (``WITHOUT_RECENCY``) measures the real signal.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import math
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,7 +32,7 @@ from freguesia.functions.labels import HIGH_RISK, risk_band
 from freguesia.operators.evaluation import classification_report, roc_auc
 from freguesia.operators.sampling import stratified_split
 from freguesia.plans.churn import FEATURE_COLUMNS, build_churn_features
-from freguesia.session import DEFAULT_AS_OF, warehouse_folder
+from freguesia.session import DEFAULT_AS_OF, as_of_text, warehouse_folder
 from freguesia.sources.sinks import overwrite_table
 
 log = logging.getLogger(__name__)
@@ -58,7 +60,7 @@ class ChurnRun:
     """Everything one training run produces."""
 
     model: PipelineModel
-    model_path: str
+    folder: str
     split: DataFrame
     scaling: DataFrame
     scored: DataFrame
@@ -67,8 +69,18 @@ class ChurnRun:
     settings: ModelSettings = field(default_factory=ModelSettings)
 
 
-def default_model_path(spark: SparkSession, name: str = "churn_gbt") -> str:
-    return warehouse_folder(spark, f"models/{name}")
+def runs_folder(spark: SparkSession, tables_dir: str, as_of, settings: ModelSettings) -> str:
+    """Where the runs over one input with one cut-off and one set of settings lie, each in a folder of its own."""
+    key = hashlib.sha256(repr((tables_dir, as_of_text(as_of), settings)).encode()).hexdigest()[:16]
+    return warehouse_folder(spark, f"models/churn/{key}")
+
+
+def latest_run(spark: SparkSession, tables_dir: str, as_of, settings: ModelSettings) -> str | None:
+    """Folder of the newest finished run; its metrics are written last."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{runs_folder(spark, tables_dir, as_of, settings)}/*/metrics/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    newest = max(found, key=lambda f: (f.getModificationTime(), f.getPath().toString()), default=None)
+    return newest and newest.getPath().getParent().getParent().toString()
 
 
 def _filled(c: str) -> F.Column:
@@ -113,7 +125,7 @@ def _training_partitions(rows: int) -> int:
 
 def fit_churn_model(train: DataFrame, constants: list, settings: ModelSettings) -> PipelineModel:
     rows = train.count()
-    labelled = train.withColumn("label", F.col(LABEL).cast("double")).coalesce(_training_partitions(rows))
+    labelled = train.withColumn("label", F.col(LABEL).cast("double")).repartition(_training_partitions(rows))
     classifier = GBTClassifier(
         featuresCol="features",
         labelCol="label",
@@ -141,22 +153,27 @@ def score(model: PipelineModel, features: DataFrame, keep: list[str] | None = No
     )
 
 
-def train_churn_model(features: DataFrame, model_path: str, settings: ModelSettings = ModelSettings()) -> ChurnRun:
-    """Split, fit scaler and trees on the training rows, save, evaluate on the held-out rows, score all."""
+def train_churn_model(features: DataFrame, folder: str, settings: ModelSettings = ModelSettings()) -> ChurnRun:
+    """Split, fit scaler and trees on the training rows, evaluate on the held-out rows, score all.
+
+    ``folder`` must be new; it receives the model, the scored rows and, last, the metrics.
+    """
     split = stratified_split(features, LABEL, "customer_id", settings.test_fraction, settings.seed)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     scaling = scaling_constants(train, settings.features)
     constants = scaling.orderBy("position").collect()
     model = fit_churn_model(train, constants, settings)
-    model.write().overwrite().save(model_path)
+    model.save(f"{folder}/model")
     held_out = score(model, test).withColumn("prediction", (F.col("churn_probability") >= 0.5).cast("int"))
     auc = roc_auc(held_out, LABEL, "churn_probability")
     report = classification_report(held_out, LABEL, "prediction")
     log.info("held-out ROC AUC %.4f", auc)
     log.info("classification report: %s", {r["metric"]: r["value"] for r in report.collect()})
-    scored = score(model, split, keep=["total_spent"])
-    return ChurnRun(model, model_path, split, scaling, scored, auc, report, settings)
+    spark = features.sparkSession
+    score(model, split, keep=["total_spent", "split"]).write.parquet(f"{folder}/scored")
+    spark.createDataFrame([("roc_auc", auc)], "metric string, value double").unionByName(report).write.parquet(f"{folder}/metrics")
+    return ChurnRun(model, folder, split, scaling, spark.read.parquet(f"{folder}/scored"), auc, report, settings)
 
 
 def risk_band_counts(mart: DataFrame) -> DataFrame:
@@ -185,42 +202,40 @@ def run_churn_model(
     spark: SparkSession,
     tables_dir: str,
     as_of=DEFAULT_AS_OF,
-    model_path: str | None = None,
     settings: ModelSettings = ModelSettings(),
     table: str | None = "mart_churn",
 ) -> tuple[ChurnRun, DataFrame]:
-    """Train, save, evaluate and score; overwrite the churn mart when ``table`` is given."""
+    """Train, save, evaluate and score in a new folder; then overwrite the churn mart when ``table`` is given.
+
+    The mart that is returned reads the run's own folder, so a later run doesn't change it.
+    """
     features = build_churn_features(spark, tables_dir, as_of)
-    run = train_churn_model(features, model_path or default_model_path(spark), settings)
+    run = train_churn_model(features, f"{runs_folder(spark, tables_dir, as_of, settings)}/{uuid.uuid4().hex}", settings)
     mart = run.scored.select(*MART_CHURN_COLUMNS)
     if table:
-        mart = overwrite_table(mart, table)
+        overwrite_table(mart, table)
     return run, mart
 
 
+def finished_run(spark: SparkSession, tables_dir: str, as_of, settings: ModelSettings = ModelSettings()) -> str:
+    """Folder of a finished run over this input; trains only when there is none."""
+    return latest_run(spark, tables_dir, as_of, settings) or run_churn_model(spark, tables_dir, as_of, settings, table=None)[0].folder
+
+
 def run_mart_churn(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return run_churn_model(spark, tables_dir, as_of)[1]
 
 
-def run_churn_holdout_evaluation(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    run, _ = run_churn_model(spark, tables_dir, as_of)
-    auc = spark.createDataFrame([("roc_auc", run.auc)], "metric string, value double")
-    return auc.unionByName(run.report)
+def run_churn_holdout_evaluation(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, settings=ModelSettings()) -> DataFrame:
+    return spark.read.parquet(f"{finished_run(spark, tables_dir, as_of, settings)}/metrics")
 
 
-def run_churn_model_without_recency(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The model without the leaking feature, saved apart from the default one."""
-    settings = ModelSettings(features=tuple(WITHOUT_RECENCY))
-    run, _ = run_churn_model(
-        spark, tables_dir, as_of, default_model_path(spark, "churn_gbt_without_recency"), settings, table=None
-    )
-    sizes = run.split.groupBy().agg(
-        F.count_if(F.col("split") == "train").cast("double").alias("train_rows"),
-        F.count_if(F.col("split") == "test").cast("double").alias("test_rows"),
-    )
-    return sizes.selectExpr(
-        f"stack(3, 'roc_auc', CAST({run.auc!r} AS DOUBLE), 'train_rows', train_rows, 'test_rows', test_rows) AS (metric, value)"
-    )
+def run_churn_model_without_recency(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, trees: int = 200) -> DataFrame:
+    """The model without the leaking feature: held-out AUC and the sizes of both parts."""
+    folder = finished_run(spark, tables_dir, as_of, ModelSettings(features=tuple(WITHOUT_RECENCY), trees=trees))
+    sizes = spark.read.parquet(f"{folder}/scored").groupBy(F.concat("split", F.lit("_rows")).alias("metric"))
+    auc = spark.read.parquet(f"{folder}/metrics").where("metric = 'roc_auc'")
+    return auc.unionByName(sizes.agg(F.count(F.lit(1)).cast("double").alias("value")))
 
 
 def run_churn_train_test_split(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -234,31 +249,30 @@ def run_churn_feature_scaling(spark: SparkSession, tables_dir: str, as_of=DEFAUL
     return scaling_constants(train, FEATURE_COLUMNS)
 
 
-def run_churn_risk_band_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return risk_band_counts(run_mart_churn(spark, tables_dir, as_of))
+def run_churn_risk_band_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, settings=ModelSettings()) -> DataFrame:
+    return risk_band_counts(spark.read.parquet(f"{finished_run(spark, tables_dir, as_of, settings)}/scored"))
 
 
-def run_high_risk_top_spenders(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    run, _ = run_churn_model(spark, tables_dir, as_of)
-    return high_risk_top_spenders(run.scored)
+def run_high_risk_top_spenders(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, settings=ModelSettings()) -> DataFrame:
+    return high_risk_top_spenders(spark.read.parquet(f"{finished_run(spark, tables_dir, as_of, settings)}/scored"))
 
 
-def rescore(spark: SparkSession, tables_dir: str, as_of, model_path: str, table: str | None = "mart_churn") -> DataFrame:
-    """Score features at ``as_of`` with a saved model, unchanged, and overwrite the churn mart."""
-    model = PipelineModel.load(model_path)
-    mart = score(model, build_churn_features(spark, tables_dir, as_of))
-    return overwrite_table(mart, table) if table else mart
+def rescore(spark: SparkSession, tables_dir: str, as_of, run_folder: str, table: str | None = "mart_churn") -> DataFrame:
+    """Score features at ``as_of`` with a run's model, unchanged, and overwrite the churn mart."""
+    model = PipelineModel.load(f"{run_folder}/model")
+    path = f"{warehouse_folder(spark, 'models/rescored')}/{uuid.uuid4().hex}"
+    score(model, build_churn_features(spark, tables_dir, as_of)).write.parquet(path)
+    mart = spark.read.parquet(path)
+    if table:
+        overwrite_table(mart, table)
+    return mart
 
 
 def run_churn_rescoring(
-    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, model_path: str | None = None, trained_as_of=None
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, trained_as_of=None, settings=ModelSettings()
 ) -> DataFrame:
-    """Rescore at ``as_of`` with a saved model.
+    """Rescore at ``as_of`` with the newest model saved for ``trained_as_of`` (default: the same cut-off).
 
-    Without ``model_path`` a model is first trained and saved at ``trained_as_of`` (default: the
-    same cut-off), so the job also runs on a fresh warehouse.
+    A model is trained only on a warehouse that has none.
     """
-    if model_path is None:
-        model_path = default_model_path(spark)
-        run_churn_model(spark, tables_dir, trained_as_of or as_of, model_path)
-    return rescore(spark, tables_dir, as_of, model_path)
+    return rescore(spark, tables_dir, as_of, finished_run(spark, tables_dir, trained_as_of or as_of, settings))

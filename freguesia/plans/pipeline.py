@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freguesia.plans.model import MART_CHURN_COLUMNS, run_churn_model
+from freguesia.plans.model import MART_CHURN_COLUMNS, ModelSettings, run_churn_model
 from freguesia.plans.rfm import mart_rfm, segment_counts
 from freguesia.plans.staging import publish_staging
 from freguesia.session import DEFAULT_AS_OF
@@ -38,14 +38,14 @@ def run_raw_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_raw_tables(spark, tables_dir)
 
 
-def run_analytics_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, model_path: str | None = None) -> DataFrame:
+def run_analytics_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, settings=ModelSettings()) -> DataFrame:
     """Staging views, then the RFM mart, then the churn mart; segment sizes and held-out AUC.
 
     The cut-off is resolved once and used by every step. A rerun replaces every output.
     """
     staged = publish_staging(spark, tables_dir)
     rfm_table = overwrite_table(mart_rfm(staged.orders, as_of), "mart_rfm")
-    run, _ = run_churn_model(spark, tables_dir, as_of, model_path)
+    run, _ = run_churn_model(spark, tables_dir, as_of, settings)
     segments = segment_counts(rfm_table).select(
         F.concat(F.lit("segment:"), F.col("segment")).alias("metric"), F.col("customers").cast("double").alias("value")
     )
@@ -60,7 +60,6 @@ def export_marts(
     url: str,
     properties: dict | None = None,
     as_of=DEFAULT_AS_OF,
-    model_path: str | None = None,
 ) -> DataFrame:
     """Build both marts and replace the database tables ``mart_rfm`` and ``mart_churn`` over JDBC.
 
@@ -69,7 +68,7 @@ def export_marts(
     """
     staged = publish_staging(spark, tables_dir)
     rfm_table = overwrite_table(mart_rfm(staged.orders, as_of), "mart_rfm")
-    _, churn_table = run_churn_model(spark, tables_dir, as_of, model_path)
+    _, churn_table = run_churn_model(spark, tables_dir, as_of)
     report = []
     for name, mart in (("mart_rfm", rfm_table), ("mart_churn", churn_table.select(*MART_CHURN_COLUMNS))):
         write_jdbc(mart, url, name, properties)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from freguesia.operators.evaluation import classification_report, roc_auc
 from freguesia.plans.churn import build_churn_features
-from freguesia.plans.model import ModelSettings, rescore, run_churn_model
+from freguesia.operators.sampling import class_quotas
+from freguesia.plans import model, pipeline, rfm
+from freguesia.plans.model import ModelSettings
 
 from compare import duckdb_result
 
@@ -19,8 +21,8 @@ QUICK = ModelSettings(trees=20)
 
 
 @pytest.fixture(scope="module")
-def churn_run(spark, sf001, scratch_dir):
-    return run_churn_model(spark, sf001, model_path=os.path.join(scratch_dir, "model"), settings=QUICK, table="test_mart_churn")
+def churn_run(spark, sf001):
+    return model.run_churn_model(spark, sf001, settings=QUICK, table="test_mart_churn")
 
 
 def test_mart_has_one_row_per_feature_row(spark, sf001, churn_run):
@@ -50,13 +52,49 @@ def test_holdout_auc_and_split_sizes(churn_run):
     assert report["support_0"] + report["support_1"] == sizes["test"]
 
 
-def test_saved_model_rescoring_reproduces_scores(spark, sf001, churn_run):
+def test_saved_model_rescoring_reproduces_scores_without_a_fit(spark, sf001, churn_run, monkeypatch):
+    monkeypatch.setattr(model, "fit_churn_model", lambda *a: pytest.fail("a saved model must not be trained again"))
+    again = model.run_churn_rescoring(spark, sf001, settings=QUICK)
+    mart = churn_run[1].select(*again.columns)
+    assert again.exceptAll(mart).count() == 0 and mart.exceptAll(again).count() == 0
+
+
+def test_reports_reuse_the_finished_run(spark, sf001, churn_run, monkeypatch):
+    monkeypatch.setattr(model, "fit_churn_model", lambda *a: pytest.fail("reports must reuse the run"))
     run, mart = churn_run
-    again = rescore(spark, sf001, "2025-01-01 00:00:00", run.model_path, table=None)
-    diff = again.join(mart.select("customer_id", F.col("churn_probability").alias("p")), "customer_id").where(
-        F.col("p") != F.col("churn_probability")
-    )
-    assert diff.count() == 0
+    bands = model.run_churn_risk_band_counts(spark, sf001, settings=QUICK).collect()
+    assert sum(r["customers"] for r in bands) == mart.count()
+    metrics = {r["metric"]: r["value"] for r in model.run_churn_holdout_evaluation(spark, sf001, settings=QUICK).collect()}
+    assert metrics["roc_auc"] == run.auc
+    top = model.run_high_risk_top_spenders(spark, sf001, settings=QUICK).orderBy("rank").collect()
+    assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
+    assert all(a["total_spent"] >= b["total_spent"] and a["churn_probability"] > 0.6 for a, b in zip(top, top[1:]))
+
+
+def test_runs_at_once_keep_apart(spark, sf0001):
+    few = ModelSettings(trees=2)
+    with ThreadPoolExecutor(2) as pool:
+        runs = list(pool.map(lambda _: model.run_churn_model(spark, sf0001, settings=few, table=None), range(2)))
+    assert runs[0][0].folder != runs[1][0].folder
+    assert runs[0][1].exceptAll(runs[1][1]).count() == 0
+
+
+def test_summary_segments_equal_the_segment_report(spark, sf0001):
+    summary = {r["metric"]: r["value"] for r in pipeline.run_analytics_summary(spark, sf0001, settings=ModelSettings(trees=2)).collect()}
+    counts = {f"segment:{r['segment']}": r["customers"] for r in rfm.run_rfm_segment_counts(spark, sf0001).collect()}
+    assert {k: v for k, v in summary.items() if k != "roc_auc"} == counts
+
+
+@pytest.mark.parametrize("sizes, held_out", [((2, 11), (1, 2)), ((296, 87), (59, 18))])
+def test_class_quotas(sizes, held_out):
+    assert class_quotas({0: sizes[0], 1: sizes[1]}, 0.2) == {0: held_out[0], 1: held_out[1]}
+
+
+def test_scaling_matches_a_direct_computation(spark):
+    rows = [(1.0, None), (3.0, 0.0), (5.0, 0.0)]
+    found = {r["feature"]: r for r in model.scaling_constants(spark.createDataFrame(rows, "a double, b double"), ["a", "b"]).collect()}
+    assert (found["a"]["mean"], found["a"]["std"]) == (3.0, pytest.approx((8 / 3) ** 0.5))
+    assert (found["b"]["std"], found["b"]["scale"]) == (0.0, 1.0)
 
 
 def test_auc_and_report_match_rank_sum_on_a_sql_score(spark, sf0001):

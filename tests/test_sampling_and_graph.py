@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from freguesia.operators import graph
 from freguesia.operators.graph import connected_components
 from freguesia.operators.sampling import class_quotas, stratified_split
 from freguesia.plans.quality import customer_identity_clusters
@@ -66,6 +67,15 @@ def test_components_follow_long_chains(spark):
     assert got == brute_force_components(edges)
 
 
+def test_components_settle_fast_on_a_badly_ordered_chain(spark, monkeypatch):
+    ids = [1, *range(300, 1, -1)]
+    rounds = []
+    monkeypatch.setattr(graph, "_stars", lambda links, real=graph._stars: rounds.append(1) or real(links))
+    found = graph.link_components(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long"))
+    assert {r["component"] for r in found.collect()} == {1} and found.count() == 300
+    assert len(rounds) < 15
+
+
 def test_identity_clusters_ignore_case_and_spaces(spark):
     # Made-up registrations sharing addresses in different spellings.
     rows = [

@@ -36,10 +36,10 @@ from freguesia.session import checkpoint_root
 #: Bytes of a repeated string, and of its anchor.
 LENGTH, ANCHOR = 100, 32
 #: Starts looked at in one go; positions within take 24 bits beside 40 bits of hash.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 PLACE = np.uint64((1 << 24) - 1)
 #: Segments that a task gathers before it sends them, and bytes of text for each reduce group.
-SEGMENTS_AT_ONCE, GROUP_TEXT = 1_000_000, 32_000_000
+SEGMENTS_AT_ONCE, GROUP_TEXT = 400_000, 16_000_000
 SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("count", "<u4")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("end", "<u4")])
 
@@ -154,6 +154,11 @@ def _met(table: pa.Table) -> pa.Table:
     return _table(both["doc"], both["start"], both["end"], anchor)
 
 
+def _counting(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on for each of ``sizes``, joined."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
 class Suffixes:
     """Suffixes of a text, compared over ``LENGTH`` bytes by hashes of their prefixes."""
 
@@ -166,9 +171,9 @@ class Suffixes:
         sums, inverse = self.sums, self.inverse
         return (sums[a + length] - sums[a]) * inverse[a] == (sums[b + length] - sums[b]) * inverse[b]
 
-    def before(self, a: np.ndarray, b: np.ndarray, or_equal: bool) -> np.ndarray:
+    def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray | bool) -> np.ndarray:
         """Whether a comes before b; binary search finds how far they agree."""
-        result = np.full(len(a), or_equal)
+        result = np.broadcast_to(or_equal, len(a)).copy()
         at = np.flatnonzero(~self.agree(a, b, LENGTH))
         a, b = a[at], b[at]
         low, high = np.zeros(len(at), np.int64), np.full(len(at), LENGTH)
@@ -183,41 +188,50 @@ class Suffixes:
         """Starts in the order of their suffixes; equal ones stay in the given order.
 
         The first eight bytes part most suffixes. Those that agree there are merged from runs of one,
-        two, four and so on, all groups at once: a suffix's place is its place in its own run plus
-        its rank in the run beside it, found by binary search.
+        two, four and so on, in all groups at once. Two runs that are in order already stay; otherwise a
+        suffix's place is its place in its own run plus its rank in the other, found by binary search.
         """
         head = np.zeros(len(starts), np.uint64)
         for k in range(8):
             head = head << np.uint64(8) | self.data[starts + k]
         order = np.argsort(head, kind="stable")
         starts, head = starts[order], head[order]
-        first = np.flatnonzero(np.append(True, head[1:] != head[:-1]))
+        first = np.flatnonzero(np.append(True, head[1:] != head[:-1])[: len(head)])
         size = np.diff(np.append(first, len(starts)))
         run = 1
         while (longer := size > run).any():
             first, size = first[longer], size[longer]
-            group = np.repeat(first, size)
-            at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            end = np.repeat(size, size)
-            left = at // run % 2 == 0
-            own = at // run * run
-            beside = np.where(left, own + run, own - run)
-            length = np.clip(end - beside, 0, run)
-            low, high = np.zeros(len(at), np.int64), length.copy()
-            mine = starts[group + at]
+            pairs = (size + run - 1) // (2 * run)
+            begin = np.repeat(first, pairs) + 2 * run * _counting(pairs)
+            middle, end = begin + run, np.minimum(begin + 2 * run, np.repeat(first + size, pairs))
+            mixed = ~self.before(starts[middle - 1], starts[middle], True)
+            begin, middle, end = begin[mixed], middle[mixed], end[mixed]
+            each = end - begin
+            at = np.repeat(begin, each) + _counting(each)
+            begin, middle, end = (np.repeat(x, each) for x in (begin, middle, end))
+            left = at < middle
+            beside = np.where(left, middle, begin)
+            low, high = np.zeros(len(at), np.int64), np.where(left, end - middle, run)
+            mine = starts[at]
             while (busy := np.flatnonzero(low < high)).size:
-                middle = (low[busy] + high[busy]) // 2
-                other = starts[group[busy] + beside[busy] + middle]
-                passed = np.where(left[busy], self.before(other, mine[busy], False), self.before(other, mine[busy], True))
-                low[busy] = np.where(passed, middle + 1, low[busy])
-                high[busy] = np.where(passed, high[busy], middle)
-            starts[group + np.minimum(own, np.where(left, own, beside)) + at - own + low] = mine
+                half = (low[busy] + high[busy]) // 2
+                other = starts[beside[busy] + half]
+                passed = self.before(other, mine[busy], ~left[busy])
+                low[busy] = np.where(passed, half + 1, low[busy])
+                high[busy] = np.where(passed, high[busy], half)
+            starts[np.where(left, at, at - run) + low] = mine
             run *= 2
         return starts
 
     def repeats(self, starts: np.ndarray) -> np.ndarray:
         """Those of ``starts`` that agree over the whole length with one given before them."""
-        starts = self.sort(starts)
+        # A string whose hash is the only one of its kind repeats nothing and needs no place in the order.
+        whole = range_hashes(self.sums, starts, starts + LENGTH)
+        order = np.argsort(whole)
+        same = whole[order][1:] == whole[order][:-1]
+        again = np.zeros(len(starts), bool)
+        again[order[1:][same]] = again[order[:-1][same]] = True
+        starts = self.sort(starts[again])
         one, next_ = starts[:-1], starts[1:]
         at = np.flatnonzero(self.agree(one, next_, LENGTH))
         windows = np.lib.stride_tricks.sliding_window_view(self.data, LENGTH)
@@ -242,7 +256,7 @@ def _sorted_repeats(table: pa.Table) -> pa.Table:
     at = np.cumsum(sizes) - sizes
     counts = sizes - LENGTH + 1
     row = np.repeat(np.arange(len(parts)), counts)
-    starts = at[row] + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = at[row] + _counting(counts)
     again = Suffixes(np.frombuffer(b"".join(parts), np.uint8)).repeats(starts)
     row = np.searchsorted(at, again, side="right") - 1
     spans = np.empty(len(again), SPAN)

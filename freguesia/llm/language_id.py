@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freguesia.llm.tables import read_documents
+from freguesia.llm.tables import limit_batches, read_documents
 from freguesia.llm.text_arrays import text_blocks
 
 #: Symbols: 0 for a space, 1 for a digit, 2 to 27 for letters, then the bytes above 127.
@@ -136,6 +136,7 @@ def train(labelled: DataFrame, contexts: int = 6000, windows: int = 1_000_000) -
 
     ``windows`` bounds what reaches the driver: the most frequent four-byte windows of all languages.
     """
+    limit_batches(labelled.sparkSession)
     counted = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang").mapInArrow(_counts, "lang string, gram long, n long")
     total = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "gram").limit(windows).toArrow()
     if not len(total):
@@ -159,6 +160,7 @@ def code_lengths(trees: ContextTrees, data: np.ndarray, offsets: np.ndarray) ->
 
 def predict(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
     """Language of each text: doc_id, lang_pred and score, the language's share of the likelihood."""
+    limit_batches(docs.sparkSession)
     kind = dict(docs.dtypes)["doc_id"]
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if trees is None:

@@ -27,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from freguesia.llm.tables import read_documents
+from freguesia.llm.tables import limit_batches, read_documents
 from freguesia.llm.text_arrays import distinct_words, packed_ids, spread, text_blocks
 
 MARK = "▁"
@@ -218,6 +218,7 @@ def encode(docs: DataFrame, proto: bytes) -> DataFrame:
                 columns = [batch.column(0)[first:last], _lists(ids, at), pa.array(np.diff(at)), pa.array(same)]
                 yield pa.record_batch(columns, ["doc_id", "ids", "n_pieces", "same_text"])
 
+    limit_batches(docs.sparkSession)
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, n_pieces long, same_text boolean")
 

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freguesia.llm.tables import read_documents
+from freguesia.llm.tables import limit_batches, read_documents
 from freguesia.llm.text_arrays import BASE, byte_values, mix, powers, prefix_hashes, range_hashes, text_blocks
 from freguesia.session import checkpoint_root
 
@@ -287,6 +287,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Byte spans that repeated strings cover: doc, start, end. Spans of a document may overlap."""
     checkpoint_root(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     buckets = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_TEXT) or 1
     posted = texts.mapInArrow(_posted(buckets), "bucket int, segments binary, repeats binary")

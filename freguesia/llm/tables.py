@@ -20,5 +20,15 @@ def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/embeddings.parquet")
 
 
+def limit_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Lowers the session's limit of rows per Arrow batch to ``rows``.
+
+    Texts are long and differ in length; at Spark's default of 10,000 rows a batch can outgrow an executor.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))

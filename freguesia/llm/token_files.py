@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freguesia.llm.tables import read_documents
+from freguesia.llm.tables import limit_batches, read_documents
 from freguesia.llm.text_arrays import distinct_words, packed_ids, spread, text_blocks
 from freguesia.session import fresh_folder
 
@@ -205,6 +205,7 @@ def _blocks(definition: str, end_id: int):
 
 def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str) -> None:
     """Writes the ids of all texts as shards, in ascending doc_id order over the files' names."""
+    limit_batches(docs.sparkSession)
     kind = dict(docs.dtypes)["doc_id"]
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     schema = f"shard int, block long, doc_ids array<{kind}>, ends array<long>, planes array<binary>, ones array<binary>"

@@ -72,7 +72,8 @@ def text_segments(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np
         count = np.diff(np.append(first, len(anchors)))
         first, count = first[inside[first]], count[inside[first]]
         rows = np.empty(len(first), SEGMENT)
-        rows["anchor"] = hashes[anchors[first]]
+        # Anchors are least hashes, all near 0; mixed once more they spread over the groups.
+        rows["anchor"] = mix(hashes[anchors[first]] ^ BASE)
         rows["content"] = mix(range_hashes(sums, first, first + count + LENGTH - 1) + (anchors[first] - first).astype(np.uint64) * BASE)
         rows["doc"], rows["start"], rows["count"] = docs[text[first]], begin + first - offsets[text[first]], count
         found.append(rows)

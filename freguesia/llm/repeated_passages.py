@@ -285,11 +285,15 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["doc_id"], *[pa.array(c, t) for c, t in zip((sizes, removed, runs, left), kinds)]], ["doc_id", "n_bytes", "n_removed", "removed", "kept"])
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Byte spans that repeated strings cover: doc, start, end. Spans of a document may overlap."""
     checkpoint_root(docs.sparkSession)
     limit_batches(docs.sparkSession)
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = _identified(docs)
     buckets = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_TEXT) or 1
     posted = texts.mapInArrow(_posted(buckets), "bucket int, segments binary, repeats binary")
     columns = "doc long, start long, end long, anchor long"
@@ -306,8 +310,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """What is left of each text: doc_id, n_bytes, n_removed, removed (maximal byte runs) and kept (bytes)."""
     kind = dict(docs.dtypes)["doc_id"]
     spans = repeated_spans(docs).groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    texts = docs.select("doc_id", "text").join(spans, "doc_id", "left")
-    return texts.mapInArrow(_kept, f"doc_id {kind}, n_bytes long, n_removed long, removed array<array<long>>, kept binary")
+    texts = _identified(docs)
+    # The same kind of join as the one that finds the repeats, so that Spark shuffles the texts once for both.
+    every = texts.select("doc_id").distinct().join(spans, "doc_id", "left")
+    joined = texts.join(every, "doc_id").select("doc_id", "text", "spans")
+    nameless = docs.where("doc_id IS NULL").select(F.col("doc_id").cast("long"), "text", F.lit(None).cast(joined.schema["spans"].dataType).alias("spans"))
+    left = joined.union(nameless).mapInArrow(_kept, "doc_id long, n_bytes long, n_removed long, removed array<array<long>>, kept binary")
+    return left.withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ CHUNK = 1 << 18
 PLACE = np.uint64((1 << 24) - 1)
 #: Segments that a task gathers before it sends them, and bytes of text for each reduce group.
 SEGMENTS_AT_ONCE, GROUP_TEXT = 400_000, 16_000_000
-SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("count", "u1")])
+SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("count", "<u4")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("end", "<u4")])
 
 
@@ -310,8 +310,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """What is left of each text: doc_id, n_bytes, n_removed, removed (maximal byte runs) and kept (bytes)."""
     kind = dict(docs.dtypes)["doc_id"]
     spans = repeated_spans(docs).groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    texts = docs.select("doc_id", "text").join(spans, "doc_id", "left")
-    return texts.mapInArrow(_kept, f"doc_id {kind}, n_bytes long, n_removed long, removed array<array<long>>, kept binary")
+    texts = _identified(docs)
+    # Every id is on the right side, so rows with an id need an inner join only; rows without one skip it.
+    every = texts.select("doc_id").distinct().join(spans, "doc_id", "left")
+    joined = texts.join(every, "doc_id").select("doc_id", "text", "spans")
+    nameless = docs.where("doc_id IS NULL").select(F.col("doc_id").cast("long"), "text", F.lit(None).cast(joined.schema["spans"].dataType).alias("spans"))
+    left = joined.union(nameless).mapInArrow(_kept, "doc_id long, n_bytes long, n_removed long, removed array<array<long>>, kept binary")
+    return left.withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

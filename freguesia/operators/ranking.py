@@ -84,3 +84,33 @@ def add_tile(
     """Add an equal-count tile number over the whole frame in the given order (``NTILE``)."""
     ranked = global_rank(df, order_by, "__rank", "__n", num_partitions)
     return ranked.withColumn(tile_col, tile_of_rank(F.col("__rank"), F.col("__n"), tiles)).drop("__rank", "__n")
+
+
+def add_tiles(df: DataFrame, tiles: int, metrics: dict[str, Column], key: str, num_partitions: int | None = None) -> DataFrame:
+    """Add one equal-count tile number (``NTILE``) for each of several numeric ``metrics``.
+
+    ``metrics`` maps the new columns to the values to rank: ascending, NULLs last, ties by the unique
+    ``key``. All metrics are ranked in one shuffle of (metric, value, key) rows. Only the last row of each
+    tile reaches the driver, and the full rows are compared with those bounds where they are. ``df`` is
+    evaluated again for that, so it must give the same rows each time.
+    """
+    values = [value.cast("double") for value in metrics.values()]
+    narrow = df.select(F.col(key).alias("__key"), F.posexplode(F.array(*values)).alias("__metric", "__value"))
+    order = [F.col("__metric").asc(), F.col("__value").asc_nulls_last(), F.col("__key").asc()]
+    ranked = global_rank(narrow, order, "__rank", "__all", num_partitions)
+    n = (F.col("__all") / len(metrics)).cast("long")
+    rank = F.col("__rank") - F.col("__metric") * n
+    last_of_tile = (rank < n) & (tile_of_rank(rank, n, tiles) < tile_of_rank(rank + 1, n, tiles))
+    bounds = ranked.where(last_of_tile).select("__metric", "__value", "__key").collect()
+
+    def beyond(value: Column, bound) -> Column:
+        later_key = F.col(key) > F.lit(bound["__key"])
+        if bound["__value"] is None:
+            return value.isNull() & later_key
+        limit = F.lit(bound["__value"])
+        return value.isNull() | (value > limit) | ((value == limit) & later_key)
+
+    def tile(metric: int, value: Column) -> Column:
+        return sum((beyond(value, b).cast("int") for b in bounds if b["__metric"] == metric), F.lit(1))
+
+    return df.select("*", *[tile(i, value).alias(name) for i, (name, value) in enumerate(zip(metrics, values))])

@@ -6,7 +6,7 @@ in 'Em Risco'. That is the established definition of this mart and stays the def
 ``recent_scores_high=True`` ranks descending instead, giving the most recent buyers score 5.
 
 Quintiles are ranked with ties broken by customer id and NULLs last, so every run gives the same
-scores. The three rankings run distributed (see ``operators.ranking``).
+scores. The three metrics are ranked together, distributed (see ``operators.ranking``).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from freguesia.functions.labels import rfm_segment
 from freguesia.functions.money import cent_sum
 from freguesia.operators.customer_stats import rfm_base
-from freguesia.operators.ranking import add_tile
+from freguesia.operators.ranking import add_tiles
 from freguesia.plans.common import staged_orders
 from freguesia.session import DEFAULT_AS_OF, as_of_text
 from freguesia.sources.sinks import overwrite_table
@@ -43,11 +43,13 @@ RFM_COLUMNS = [
 
 def score_rfm(base: DataFrame, recent_scores_high: bool = False, num_partitions: int | None = None) -> DataFrame:
     """Quintile scores, their total and the segment for an ``rfm_base`` frame."""
-    recency = F.col("recency_days").desc_nulls_last() if recent_scores_high else F.col("recency_days").asc_nulls_last()
-    by_id = F.col("customer_id").asc()
-    scored = add_tile(base, [recency, by_id], 5, "r_score", num_partitions)
-    scored = add_tile(scored, [F.col("frequency").asc_nulls_last(), by_id], 5, "f_score", num_partitions)
-    scored = add_tile(scored, [F.col("monetary").asc_nulls_last(), by_id], 5, "m_score", num_partitions)
+    recency = F.col("recency_days")
+    metrics = {
+        "r_score": -recency if recent_scores_high else recency,
+        "f_score": F.col("frequency"),
+        "m_score": F.col("monetary"),
+    }
+    scored = add_tiles(base, 5, metrics, "customer_id", num_partitions)
     return scored.select(
         "customer_id",
         "last_order_date",
@@ -121,18 +123,12 @@ def quintile_bounds(base: DataFrame, accuracy: int = 10000) -> DataFrame:
     1/accuracy of the row count.
     """
     quantiles = [0.2, 0.4, 0.6, 0.8]
-    parts = []
-    for metric in ["recency_days", "frequency", "monetary"]:
-        parts.append(
-            base.select(
-                F.lit(metric).alias("metric"),
-                F.percentile_approx(F.col(metric).cast("double"), quantiles, accuracy).alias("values"),
-            )
-        )
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    metrics = ["recency_days", "frequency", "monetary"]
+    sketches = base.agg(*[F.percentile_approx(F.col(m).cast("double"), quantiles, accuracy).alias(m) for m in metrics])
+    stacked = sketches.selectExpr(f"stack({len(metrics)}, {', '.join(f"'{m}', {m}" for m in metrics)}) AS (metric, values)")
     return stacked.select(
         "metric",
-        F.posexplode(F.arrays_zip(F.array(*[F.lit(q) for q in quantiles]).alias("quantile"), F.col("values").alias("value"))),
+        F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in quantiles]).alias("quantile"), F.col("values").alias("value"))),
     ).select("metric", F.col("col.quantile").alias("quantile"), F.col("col.value").alias("value"))
 
 

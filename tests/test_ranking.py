@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from freguesia.operators.ranking import add_tile, global_rank
+from freguesia.operators.ranking import add_tile, add_tiles, global_rank
 
 
 def tiles_of(spark, n, k):
@@ -42,3 +42,14 @@ def test_global_rank_is_a_permutation(spark):
     ranked = global_rank(df, [F.col("k"), F.col("id")], "r", "n", num_partitions=6)
     got = ranked.agg(F.min("r"), F.max("r"), F.countDistinct("r"), F.max("n")).first()
     assert tuple(got) == (1, 1000, 1000, 1000)
+
+
+@pytest.mark.parametrize("n", [0, 1, 3, 7, 503])
+def test_several_tiles_at_once_match_builtin_ntile(spark, n):
+    rng = random.Random(n)
+    rows = [(i, rng.choice([None, 1, 2, 2, 3]), rng.choice([None, 0.1, 0.2, 0.30000000000000004])) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, a long, b double")
+    ours = add_tiles(df, 5, {"ta": -F.col("a"), "tb": F.col("b")}, "id").select("id", "ta", "tb")
+    by = lambda c: F.ntile(5).over(Window.orderBy(c, "id"))
+    builtin = df.select("id", by(F.col("a").desc_nulls_last()), by(F.col("b").asc_nulls_last()))
+    assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, builtin.collect()))

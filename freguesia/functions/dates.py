@@ -47,3 +47,8 @@ def day_start(ts: str | Column) -> Column:
     """Midnight that starts the timestamp's calendar day, in any session time zone."""
     t, zero = _col(ts), F.lit(0)
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), zero, zero, zero)
+
+
+def days_between(start: Column, end: Column) -> Column:
+    """Days of 24 hours from one timestamp without zone to another, with fractions."""
+    return (end - start).cast("interval second").cast("decimal(20,6)").cast("double") / 86400

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from freguesia.functions.labels import HIGH_RISK, risk_band
 from freguesia.operators.evaluation import classification_report, roc_auc
+from freguesia.operators.ranking import add_tile
 from freguesia.operators.sampling import stratified_split
 from freguesia.plans.churn import FEATURE_COLUMNS, build_churn_features
 from freguesia.session import DEFAULT_AS_OF, as_of_text, warehouse_folder
@@ -183,6 +184,17 @@ def risk_band_counts(mart: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, deciles: int = 10) -> DataFrame:
+    """Mean predicted probability against the observed churn share, per decile of the held-out rows."""
+    test = scored.where(F.col("split") == "test")
+    ranked = add_tile(test, [F.col("churn_probability").asc(), F.col("customer_id").asc()], deciles, "decile")
+    return ranked.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("churn_probability").alias("mean_probability"),
+        F.avg(LABEL).alias("churned_share"),
+    )
+
+
 def high_risk_top_spenders(scored: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` highest-spending rows of the high-risk band, for retention campaigns."""
     order = [F.col("total_spent").desc(), F.col("churn_probability").desc(), F.col("customer_id").asc()]
@@ -257,6 +269,10 @@ def run_high_risk_top_spenders(spark: SparkSession, tables_dir: str, as_of=DEFAU
     return high_risk_top_spenders(spark.read.parquet(f"{finished_run(spark, tables_dir, as_of, settings)}/scored"))
 
 
+def run_churn_model_calibration(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, settings=ModelSettings()) -> DataFrame:
+    return calibration(spark.read.parquet(f"{finished_run(spark, tables_dir, as_of, settings)}/scored"))
+
+
 def rescore(spark: SparkSession, tables_dir: str, as_of, run_folder: str, table: str | None = "mart_churn") -> DataFrame:
     """Score features at ``as_of`` with a run's model, unchanged, and overwrite the churn mart."""
     model = PipelineModel.load(f"{run_folder}/model")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from freguesia.plans import churn, customers, pipeline, quality, reports, rfm, staging
+from freguesia.plans import churn, customers, orders, pipeline, quality, reports, rfm, staging
 from freguesia.streaming import jobs as streaming
 from freguesia.plans.reference_sql import reference_sql
 
@@ -39,6 +39,11 @@ JOBS = {
     "basket_size_distribution": reports.run_basket_size_distribution,
     "order_item_totals": reports.run_order_item_totals,
     "order_total_reconciliation": reports.run_order_total_reconciliation,
+    "current_orders": orders.run_current_orders,
+    "sales_facts": orders.run_sales_facts,
+    "customer_order_gaps": orders.run_customer_order_gaps,
+    "cohort_retention": orders.run_cohort_retention,
+    "product_affinity_pairs": orders.run_product_affinity_pairs,
     "orphan_orders": quality.run_orphan_orders,
     "orphan_order_items": quality.run_orphan_order_items,
     "items_unknown_product": quality.run_items_unknown_product,

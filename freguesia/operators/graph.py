@@ -3,7 +3,7 @@
 Each round turns the links into stars around the smallest node in reach: first every node passes its
 smallest neighbour on to its larger neighbours, then to its smaller ones. Whatever the order of
 the ids, chains shrink by a constant factor a round, so the number of rounds grows with the logarithm
-of the longest chain. Rounds repeat until no link changes, and each one is checkpointed to keep the
+of the longest chain. Rounds repeat until only stars are left, and each one is checkpointed to keep the
 plan short. No node list is gathered in one place: a round is grouped minimums and joins.
 """
 
@@ -26,8 +26,11 @@ def _stars(links: DataFrame) -> DataFrame:
     return inward.union(least.select("node", F.col("least").alias("to"))).distinct()
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(node, to))")).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether the links are stars: every node has one link at most, and none leads to a node that has one."""
+    ends = links.select("node", F.lit(1).alias("own"), F.lit(0).alias("met")).union(links.select("to", F.lit(0), F.lit(1)))
+    counts = ends.groupBy("node").agg(F.sum("own").alias("own"), F.max("met").alias("met"))
+    return counts.where("own + met > 1 and own > 0").isEmpty()
 
 
 def link_components(links: DataFrame) -> DataFrame:
@@ -40,10 +43,8 @@ def link_components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     a, b = (F.col(f"`{c}`") for c in links.columns)
     stars = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct().checkpoint()
-    before, now = None, _state(stars)
-    while now != before:
+    while not _settled(stars):
         stars = _stars(stars).checkpoint()
-        before, now = now, _state(stars)
     members = stars.select("node", F.col("to").alias("component"))
     return members.union(stars.select("to", "to").distinct())
 

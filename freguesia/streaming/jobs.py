@@ -30,11 +30,15 @@ from freguesia.plans.rfm import score_rfm, segment_counts
 from freguesia.session import DEFAULT_AS_OF, fresh_folder
 from freguesia.sources.raw import read_raw, stream_raw
 from freguesia.sources.schemas import CANCELLED, RETURNED
-from freguesia.streaming.sinks import current_rows, start_append, start_versioned
+from freguesia.streaming.sinks import current_rows, latest_rows, start_append, start_merged, summed_rows
 
 # Catalogues up to this many products are broadcast to the line stream.
 MAX_BROADCAST_PRODUCTS = 2_000_000
 
+BY_CUSTOMER = latest_rows("customer_id")
+BY_DAY = latest_rows("day_start")
+UNITS = summed_rows("customer_id", "product_id")
+
 
 def _paths(base: str) -> tuple[str, str]:
     return f"{base}/output", f"{base}/checkpoint"
@@ -84,11 +88,11 @@ def start_customer_order_stats(spark: SparkSession, tables_dir: str, base: str,
         F.count_if(F.col("is_completed")).alias("completed_orders"),
     )
     out, ckpt = _paths(base)
-    return start_versioned(updates, out, ckpt, available_now)
+    return start_merged(updates, out, ckpt, BY_CUSTOMER, available_now=available_now)
 
 
 def read_customer_order_stats(spark: SparkSession, base: str, as_of) -> DataFrame:
-    state = current_rows(spark, _paths(base)[0], ["customer_id"])
+    state = current_rows(spark, _paths(base)[0], BY_CUSTOMER)
     spent = F.col("spent_cents").cast("double")
     return state.select(
         "customer_id",
@@ -117,23 +121,15 @@ def start_customer_item_stats(spark: SparkSession, tables_dir: str, base: str, m
     lines = stage_order_items(stream_raw(spark, tables_dir, "raw_order_items", max_files_per_trigger)).select(
         F.col("order_id").alias("line_order_id"), "product_id", "quantity"
     )
-    pairs = orders.join(lines, F.col("order_id") == F.col("line_order_id"))
+    pairs = orders.join(lines, F.col("order_id") == F.col("line_order_id")).select(
+        "customer_id", "product_id", F.col("quantity").alias("units"), F.lit(1).alias("lines")
+    )
     out, ckpt = _paths(base)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduced = batch.groupBy("customer_id", "product_id").agg(
-            F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")
-        )
-        reduced.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    writer = pairs.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", ckpt)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_merged(pairs, out, ckpt, UNITS, mode="append", available_now=available_now)
 
 
 def read_customer_item_stats(spark: SparkSession, base: str) -> DataFrame:
-    pairs = spark.read.parquet(_paths(base)[0])
-    per_product = pairs.groupBy("customer_id", "product_id").agg(F.sum("units").alias("units"))
+    per_product = current_rows(spark, _paths(base)[0], UNITS)
     return per_product.groupBy("customer_id").agg(
         F.sum("units").alias("total_items"), F.count("product_id").alias("unique_products")
     )
@@ -154,11 +150,11 @@ def start_daily_revenue(spark: SparkSession, tables_dir: str, base: str, max_fil
         )
     )
     out, ckpt = _paths(base)
-    return start_versioned(updates, out, ckpt, available_now)
+    return start_merged(updates, out, ckpt, BY_DAY, available_now=available_now)
 
 
 def read_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
-    state = current_rows(spark, _paths(base)[0], ["day_start"])
+    state = current_rows(spark, _paths(base)[0], BY_DAY)
     return state.select("day_start", "orders", "completed_orders", F.col("revenue_cents").cast("double").alias("revenue"))
 
 
@@ -174,12 +170,12 @@ def start_rfm_state(spark: SparkSession, tables_dir: str, base: str, max_files_p
         F.sum(cents("order_total")).alias("monetary_cents"),
     )
     out, ckpt = _paths(base)
-    return start_versioned(updates, out, ckpt, available_now)
+    return start_merged(updates, out, ckpt, BY_CUSTOMER, available_now=available_now)
 
 
 def read_rfm_segment_counts(spark: SparkSession, base: str, as_of) -> DataFrame:
     """Segment sizes scored over the current customer summaries, as the batch mart scores them."""
-    state = current_rows(spark, _paths(base)[0], ["customer_id"])
+    state = current_rows(spark, _paths(base)[0], BY_CUSTOMER)
     base_rows = state.select(
         "customer_id",
         "last_order_date",

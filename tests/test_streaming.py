@@ -10,23 +10,23 @@ from pyspark.sql import functions as F
 from freguesia.plans.common import staged_tables
 from freguesia.operators.customer_stats import customer_item_stats, customer_order_stats
 from freguesia.sources.raw import read_raw
-from freguesia.streaming import jobs
+from freguesia.streaming import jobs, sinks
 
 from compare import spark_rows
 
 AS_OF = "2025-01-01 00:00:00"
 
 
-def split_into_files(spark, source_dir, target_dir, name, parts, first):
-    """Copy a raw table into ``parts`` files, keeping only the first ``first`` of them."""
+def split_into_files(spark, source_dir, target_dir, name, parts, first, after=0):
+    """Cut a raw table into ``parts`` files and add those after number ``after`` and up to ``first``."""
     df = read_raw(spark, source_dir, name).withColumn("__part", F.abs(F.xxhash64(*[F.col(c) for c in read_raw(spark, source_dir, name).columns])) % parts)
-    for p in range(first):
+    for p in range(after, first):
         df.where(F.col("__part") == p).drop("__part").coalesce(1).write.mode("append").parquet(f"{target_dir}/{name}.parquet")
 
 
 @pytest.fixture()
 def stream_dirs(scratch_dir, request):
-    base = os.path.join(scratch_dir, "stream-" + request.node.name)
+    base = os.path.join(scratch_dir, "stream-" + request.node.name.replace("[", "-").rstrip("]"))
     return os.path.join(base, "input"), os.path.join(base, "state")
 
 
@@ -63,3 +63,47 @@ def test_order_ingest_counts_each_row_once_after_restart(spark, sf0001, stream_d
     assert spark_rows(jobs.read_ingested_orders(spark, state)) == spark_rows(staged)
     raw = df.drop("__part")
     assert jobs.read_quarantined_orders(spark, state).count() == raw.count() - staged.count()
+
+
+@pytest.mark.parametrize(
+    "table, start, read, whole",
+    [
+        ("raw_orders", jobs.start_daily_revenue, jobs.read_daily_revenue, jobs.run_streaming_daily_revenue),
+        ("raw_orders", jobs.start_rfm_state, lambda s, b: jobs.read_rfm_segment_counts(s, b, AS_OF), jobs.run_streaming_rfm_segment_counts),
+        ("raw_order_items", jobs.start_item_enrichment, jobs.read_enriched_items, jobs.run_streaming_item_enrichment),
+    ],
+    ids=["daily_revenue", "rfm_state", "item_enrichment"],
+)
+def test_resumed_job_equals_one_run(spark, sf0001, stream_dirs, table, start, read, whole):
+    source, state = stream_dirs
+    read_raw(spark, sf0001, "raw_products").write.parquet(f"{source}/raw_products.parquet")
+    for after, first in ((0, 1), (1, 3)):
+        split_into_files(spark, sf0001, source, table, 3, first, after)
+        jobs._run(start(spark, source, state, max_files_per_trigger=1))
+    assert spark_rows(read(spark, state)) == spark_rows(whole(spark, sf0001))
+
+
+def test_snapshots_do_not_change_results(spark, sf0001, stream_dirs, monkeypatch):
+    source, state = stream_dirs
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+    for name in ("raw_orders", "raw_order_items"):
+        split_into_files(spark, sf0001, source, name, 3, 3)
+    jobs._run(jobs.start_customer_order_stats(spark, source, state + "/orders", max_files_per_trigger=1))
+    jobs._run(jobs.start_customer_item_stats(spark, source, state + "/items", max_files_per_trigger=1))
+
+    def results():
+        return [spark_rows(jobs.read_customer_order_stats(spark, state + "/orders", AS_OF)), spark_rows(jobs.read_customer_item_stats(spark, state + "/items"))]
+
+    assert sinks.latest_snapshot(spark, state + "/orders/output") == 1
+    with_snapshots = results()
+    monkeypatch.setattr(sinks, "latest_snapshot", lambda spark, out_dir: None)
+    assert with_snapshots == results()
+
+
+def test_state_is_kept_in_rocksdb(spark, sf0001, stream_dirs):
+    _, state = stream_dirs
+    before = spark.conf.get(sinks.STATE_STORE, None)
+    query = jobs.start_daily_revenue(spark, sf0001, state)
+    jobs._run(query)
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.get(sinks.STATE_STORE, None) == before

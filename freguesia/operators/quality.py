@@ -222,40 +222,38 @@ def price_mismatches(raw_order_items: DataFrame, raw_products: DataFrame) -> Dat
     )
 
 
+def key_and_amount_checks(raw: DataFrame, table_name: str, amount: str | None = None) -> DataFrame:
+    """Rows with a NULL key, a repeated key or a bad amount, counted in one pass grouped by the key."""
+    key = F.col(RAW_KEYS[table_name])
+    bad = F.lit(False) if amount is None else F.col(amount).isNull() | (F.col(amount) <= 0)
+    keys = raw.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("copies"), F.count_if(bad).alias("bad"))
+    checks = {
+        "null_key": F.when(F.col("key").isNull(), F.col("copies")),
+        "repeated_key": F.when(F.col("key").isNotNull() & (F.col("copies") > 1), F.col("copies")),
+    }
+    if amount is not None:
+        checks["bad_amount"] = F.col("bad")
+    totals = keys.agg(*[F.coalesce(F.sum(rows), F.lit(0).cast("long")).alias(check) for check, rows in checks.items()])
+    counts = F.array(*[F.struct(F.lit(check).alias("check_name"), F.lit(table_name).alias("table_name"), F.col(check).alias("failing_rows")) for check in checks])
+    return totals.select(F.inline(counts))
+
+
 def quality_summary(
     raw_customers: DataFrame, raw_products: DataFrame, raw_orders: DataFrame, raw_order_items: DataFrame
 ) -> DataFrame:
     """Failing row counts per check and table, zero counts included."""
-    tables = {
-        "raw_customers": raw_customers,
-        "raw_products": raw_products,
-        "raw_orders": raw_orders,
-        "raw_order_items": raw_order_items,
-    }
 
     def count_rows(df: DataFrame, check: str, table: str) -> DataFrame:
         return df.agg(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("failing_rows"))
 
-    def repeated_rows(name: str) -> DataFrame:
-        return repeated_keys(tables[name], RAW_KEYS[name]).agg(
-            F.lit("repeated_key").alias("check_name"),
-            F.lit(name).alias("table_name"),
-            F.coalesce(F.sum("copies"), F.lit(0).cast("long")).alias("failing_rows"),
-        )
-
-    frames = []
-    for name, df in tables.items():
-        frames.append(count_rows(df.where(F.col(RAW_KEYS[name]).isNull()), "null_key", name))
-        frames.append(repeated_rows(name))
-    frames.append(count_rows(orphan_orders(raw_orders, raw_customers), "orphan_reference", "raw_orders"))
-    frames.append(count_rows(orphan_order_items(raw_order_items, raw_orders), "orphan_reference", "raw_order_items"))
-    frames.append(
-        count_rows(missing_parent(raw_order_items, "product_id", raw_products), "unknown_product", "raw_order_items")
-    )
-    frames.append(count_rows(raw_orders.where(F.col("total").isNull() | (F.col("total") <= 0)), "bad_amount", "raw_orders"))
-    frames.append(
-        count_rows(
-            raw_order_items.where(F.col("subtotal").isNull() | (F.col("subtotal") <= 0)), "bad_amount", "raw_order_items"
-        )
+    return _union(
+        [
+            key_and_amount_checks(raw_customers, "raw_customers"),
+            key_and_amount_checks(raw_products, "raw_products"),
+            key_and_amount_checks(raw_orders, "raw_orders", "total"),
+            key_and_amount_checks(raw_order_items, "raw_order_items", "subtotal"),
+            count_rows(orphan_orders(raw_orders, raw_customers), "orphan_reference", "raw_orders"),
+            count_rows(orphan_order_items(raw_order_items, raw_orders), "orphan_reference", "raw_order_items"),
+            count_rows(missing_parent(raw_order_items, "product_id", raw_products), "unknown_product", "raw_order_items"),
+        ]
     )
-    return _union(frames)

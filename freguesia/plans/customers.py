@@ -12,9 +12,11 @@ from freguesia.session import DEFAULT_AS_OF
 # Relative standard error of the distinct-count sketches (HyperLogLog++); the estimates stay
 # within 5% of the exact counts with a wide margin.
 DISTINCT_RSD = 0.01
+# Logarithm of a full sketch's registers per customer (0.8% standard error); with few products a sketch is small.
+SKETCH_SIZE = 14
 
 
-def approx_unique_products(stg_orders: DataFrame, stg_order_items: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_unique_products(stg_orders: DataFrame, stg_order_items: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated distinct products per customer with a matched line, from one sketch per customer.
 
     Unlike the exact count it needs no shuffle of (customer, product) pairs: the sketches are
@@ -25,7 +27,7 @@ def approx_unique_products(stg_orders: DataFrame, stg_order_items: DataFrame, rs
     return (
         orders.join(lines, "order_id")
         .groupBy("customer_id")
-        .agg(F.approx_count_distinct("product_id", rsd).alias("approx_unique_products"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("product_id", size)).alias("approx_unique_products"))
     )
 
 

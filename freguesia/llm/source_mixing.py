@@ -82,7 +82,10 @@ def _order(seed: int, epoch: Column) -> Column:
 
 
 def _cuts(sized: DataFrame, plan: DataFrame, keys: list[str], seed: int) -> DataFrame:
-    """Per leaf the last hash of its partial epoch: keys, epochs, cut."""
+    """Per leaf where its partial epoch ends: keys, epochs, below, last.
+
+    All hashes less than ``below`` belong to it, and those up to ``last`` unless that is null.
+    """
     rows = sized.join(F.broadcast(plan), keys).select(*keys, "epochs", "rest", "tokens", _order(seed, F.col("epochs")).alias("h"))
     rows = rows.withColumn("slot", F.shiftright("h", 48))
     slots = rows.groupBy(*keys, "epochs", "rest", "slot").agg(F.sum("tokens").alias("n"))
@@ -92,8 +95,8 @@ def _cuts(sized: DataFrame, plan: DataFrame, keys: list[str], seed: int) -> Data
     last = rows.select(*keys, "slot", "h", "tokens").join(ends, [*keys, "slot"])
     running = F.col("before") + F.sum("tokens").over(Window.partitionBy(*keys).orderBy("h"))
     fitting = last.withColumn("fits", running <= F.col("rest")).groupBy(*keys, "epochs", "slot").agg(F.max(F.when(F.col("fits"), F.col("h"))).alias("h"))
-    # With nothing of the last interval the prefix ends just before it.
-    return fitting.select(*keys, "epochs", F.coalesce("h", F.shiftleft(F.col("slot").cast("long"), 48) - 1).alias("cut"))
+    # The first interval starts at the least long, so its start can't be lowered by one to serve as a last hash.
+    return fitting.select(*keys, "epochs", F.shiftleft(F.col("slot").cast("long"), 48).alias("below"), F.col("h").alias("last"))
 
 
 def mix(docs: DataFrame, levels: dict[str, Column], mixture: Mixture = Mixture()) -> DataFrame:
@@ -113,7 +116,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], mixture: Mixture = Mixture()
     # The plan and the cuts have one row per leaf of the tree.
     cuts = F.broadcast(_cuts(sized, spark.createDataFrame(plan, schema), keys, mixture.seed))
     rows = docs.select(*groups, "doc_id", tokens, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(cuts, keys)
-    times = F.col("epochs") + (_order(mixture.seed, F.col("epochs")) <= F.col("cut")).cast("long")
+    h = _order(mixture.seed, F.col("epochs"))
+    times = F.col("epochs") + F.coalesce(h <= F.col("last"), h < F.col("below")).cast("long")
     chosen = rows.where("tokens > 0").withColumn("times", times).where("times > 0")
     path = F.struct(*[F.col(k).alias(name) for k, name in zip(keys, levels)]).alias("path")
     return chosen.select("row", path, "tokens", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("epoch"))

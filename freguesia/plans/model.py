@@ -34,6 +34,7 @@ from freguesia.operators.ranking import add_tile
 from freguesia.operators.sampling import stratified_split
 from freguesia.plans.churn import FEATURE_COLUMNS, build_churn_features
 from freguesia.session import DEFAULT_AS_OF, as_of_text, warehouse_folder
+from freguesia.sources.raw import raw_path
 from freguesia.sources.sinks import overwrite_table
 
 log = logging.getLogger(__name__)
@@ -76,9 +77,17 @@ def runs_folder(spark: SparkSession, tables_dir: str, as_of, settings: ModelSett
     return warehouse_folder(spark, f"models/churn/{key}")
 
 
-def latest_run(spark: SparkSession, tables_dir: str, as_of, settings: ModelSettings) -> str | None:
-    """Folder of the newest finished run; its metrics are written last."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{runs_folder(spark, tables_dir, as_of, settings)}/*/metrics/_SUCCESS")
+def input_state(spark: SparkSession, tables_dir: str) -> str:
+    """Digest of the paths, sizes and modification times of the files that the features are made of."""
+    paths = [raw_path(tables_dir, name) for name in ("raw_customers", "raw_orders", "raw_order_items")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    rows = files.select("path", "length", F.unix_micros("modificationTime")).collect()
+    return hashlib.sha256(repr(sorted(map(tuple, rows))).encode()).hexdigest()[:16]
+
+
+def latest_run(spark: SparkSession, tables_dir: str, as_of, settings: ModelSettings, state: str = "") -> str | None:
+    """Folder of the newest finished run, of those over the input in ``state`` if given; its metrics are written last."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{runs_folder(spark, tables_dir, as_of, settings)}/{state}*/metrics/_SUCCESS")
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
     newest = max(found, key=lambda f: (f.getModificationTime(), f.getPath().toString()), default=None)
     return newest and newest.getPath().getParent().getParent().toString()
@@ -221,8 +230,9 @@ def run_churn_model(
 
     The mart that is returned reads the run's own folder, so a later run doesn't change it.
     """
-    features = build_churn_features(spark, tables_dir, as_of)
-    run = train_churn_model(features, f"{runs_folder(spark, tables_dir, as_of, settings)}/{uuid.uuid4().hex}", settings)
+    # Taken before the tables are read: rows that arrive in between lead to a new run later.
+    folder = f"{runs_folder(spark, tables_dir, as_of, settings)}/{input_state(spark, tables_dir)}-{uuid.uuid4().hex}"
+    run = train_churn_model(build_churn_features(spark, tables_dir, as_of), folder, settings)
     mart = run.scored.select(*MART_CHURN_COLUMNS)
     if table:
         overwrite_table(mart, table)
@@ -230,8 +240,8 @@ def run_churn_model(
 
 
 def finished_run(spark: SparkSession, tables_dir: str, as_of, settings: ModelSettings = ModelSettings()) -> str:
-    """Folder of a finished run over this input; trains only when there is none."""
-    return latest_run(spark, tables_dir, as_of, settings) or run_churn_model(spark, tables_dir, as_of, settings, table=None)[0].folder
+    """Folder of a finished run over the tables as they are now; trains only when there is none."""
+    return latest_run(spark, tables_dir, as_of, settings, input_state(spark, tables_dir)) or run_churn_model(spark, tables_dir, as_of, settings, table=None)[0].folder
 
 
 def run_mart_churn(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -289,6 +299,8 @@ def run_churn_rescoring(
 ) -> DataFrame:
     """Rescore at ``as_of`` with the newest model saved for ``trained_as_of`` (default: the same cut-off).
 
-    A model is trained only on a warehouse that has none.
+    The tables may have changed since. A model is trained only on a warehouse that has none.
     """
-    return rescore(spark, tables_dir, as_of, finished_run(spark, tables_dir, trained_as_of or as_of, settings))
+    trained = trained_as_of or as_of
+    run_folder = latest_run(spark, tables_dir, trained, settings) or finished_run(spark, tables_dir, trained, settings)
+    return rescore(spark, tables_dir, as_of, run_folder)

@@ -71,6 +71,21 @@ def test_reports_reuse_the_finished_run(spark, sf001, churn_run, monkeypatch):
     assert all(a["total_spent"] >= b["total_spent"] and a["churn_probability"] > 0.6 for a, b in zip(top, top[1:]))
 
 
+def test_appended_rows_lead_to_a_new_run(spark, sf0001, scratch_dir, monkeypatch):
+    few, folder = ModelSettings(trees=2), f"{scratch_dir}/growing"
+    for name in ("raw_customers", "raw_orders", "raw_order_items"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    customers = lambda: sum(r["customers"] for r in model.run_churn_risk_band_counts(spark, folder, settings=few).collect())
+    before, run = customers(), model.finished_run(spark, folder, model.DEFAULT_AS_OF, few)
+    more = spark.read.parquet(f"{sf0001}/raw_customers.parquet").where("customer_id IS NOT NULL").limit(5)
+    more.withColumn("customer_id", F.col("customer_id") + 1_000_000).write.mode("append").parquet(f"{folder}/raw_customers.parquet")
+    with monkeypatch.context() as patch:
+        patch.setattr(model, "fit_churn_model", lambda *a: pytest.fail("new rows are scored with the saved model"))
+        assert model.run_churn_rescoring(spark, folder, settings=few).count() == before + 5
+    assert customers() == before + 5
+    assert model.finished_run(spark, folder, model.DEFAULT_AS_OF, few) != run
+
+
 def test_runs_at_once_keep_apart(spark, sf0001):
     few = ModelSettings(trees=2)
     with ThreadPoolExecutor(2) as pool:

@@ -8,8 +8,9 @@ of such lines is rejected. The steps:
    hash it;
 2. count, per host and line, the different texts that hold it: exact copies of one text count once,
    or else every line of a popular page would look like a menu;
-3. a line above both limits (``min_texts`` texts and ``max_share`` of the host's texts) is
-   boilerplate;
+3. a line above both limits (``min_texts`` texts and a share of the host's texts) is boilerplate. The
+   share is ``max_share`` on hosts of up to ``small_host`` texts and falls with the square root of the
+   size beyond: a menu of one section is a small part of a large host, but still in many texts;
 4. a document is rejected when less than ``min_left_share`` of its characters remain.
 
 Documents must also pass per-document rules: at least ``min_words`` words, and at most half of them
@@ -41,6 +42,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     min_texts: int = 10
     max_share: float = 0.1
+    small_host: int = 100
     min_left_share: float = 0.3
 
 
@@ -118,11 +120,8 @@ def boilerplate_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = per_text.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("n_texts")).where(F.col("n_texts") >= rules.min_texts)
     hosts = docs.groupBy("_host", F.xxhash64("_text").alias("text_key")).agg(F.count(F.lit(1)).alias("n"))
     hosts = hosts.groupBy("_host").agg(F.count(F.lit(1)).alias("host_texts"))
-    return (
-        texts.join(hosts, "_host")
-        .where(F.col("n_texts") > rules.max_share * F.col("host_texts"))
-        .select("_host", "line")
-    )
+    limit = rules.max_share * F.sqrt(F.col("host_texts") * F.least("host_texts", F.lit(rules.small_host)))
+    return texts.join(hosts, "_host").where(F.col("n_texts") > limit).select("_host", "line")
 
 
 def _prepared(docs: DataFrame, host_col: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Seeded stratified train/test split with exact class quotas.
 
 ``DataFrame.sampleBy`` draws each row independently, so the held-out count varies with the seed
-and the partitioning. Here the held-out count is exactly ceil(fraction * n): each class gives the
-whole part of its own fraction, and rows still missing come from the largest remainders, and the rows of each class are taken in the order of a seeded hash
-of their values. The same seed and input therefore give the same split at any partitioning.
+and the partitioning. Here exactly t = ceil(fraction * n) rows are held out and shared between the classes in
+proportion to their size. The rows of each class are taken in the order of a seeded hash of their values, so
+the same seed and input give the same split at any partitioning.
 """
 
 from __future__ import annotations
@@ -18,15 +18,12 @@ from freguesia.operators.ranking import global_rank
 
 
 def class_quotas(class_counts: dict, test_fraction: float) -> dict:
-    """Held-out rows per class: the floor of its fraction, and one more by largest remainder up to ceil(fraction * n)."""
+    """Held-out rows per class: the whole part of its share of all held-out rows, and one more by largest remainder."""
     n = sum(class_counts.values())
-    fraction = Fraction(test_fraction).limit_denominator(1_000_000)
-    test_rows = math.ceil(fraction * n)
-    exact = {c: fraction * k for c, k in class_counts.items()}
-    quotas = {c: math.floor(v) for c, v in exact.items()}
-    leftover = test_rows - sum(quotas.values())
-    by_remainder = sorted(exact, key=lambda c: (-(exact[c] - quotas[c]), str(c)))
-    for c in by_remainder[:leftover]:
+    test_rows = math.ceil(Fraction(test_fraction).limit_denominator(1_000_000) * n)
+    quotas = {c: test_rows * k // n for c, k in class_counts.items()}
+    by_remainder = sorted(class_counts, key=lambda c: (-(test_rows * class_counts[c] % n), str(c)))
+    for c in by_remainder[: test_rows - sum(quotas.values())]:
         quotas[c] += 1
     return quotas
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def overwrite_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Replace a catalogue table's schema and rows; returns the table as written.
+def overwrite_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace a catalogue table's schema and rows; returns the rows as written.
 
-    The table's files live at ``path`` (default: the table's folder in the session warehouse).
-    Naming the folder explicitly lets a new session replace a table an earlier session wrote,
-    whether or not its catalogue still lists it.
+    Every call writes a new folder of the session warehouse and then points the table to it. Results of earlier
+    calls thus stay as they were, and a job that fails leaves the table as it was. Folders that nobody reads any more
+    are for the warehouse's owner to remove.
     """
     spark = df.sparkSession
-    location = path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, location, "parquet")
+    return spark.read.parquet(location)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

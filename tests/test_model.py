@@ -100,7 +100,7 @@ def test_summary_segments_equal_the_segment_report(spark, sf0001):
     assert {k: v for k, v in summary.items() if k != "roc_auc"} == counts
 
 
-@pytest.mark.parametrize("sizes, held_out", [((2, 11), (1, 2)), ((296, 87), (59, 18))])
+@pytest.mark.parametrize("sizes, held_out", [((2, 11), (0, 3)), ((296, 87), (60, 17)), ((5, 5), (1, 1))])
 def test_class_quotas(sizes, held_out):
     assert class_quotas({0: sizes[0], 1: sizes[1]}, 0.2) == {0: held_out[0], 1: held_out[1]}
 

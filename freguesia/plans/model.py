@@ -129,13 +129,12 @@ def scaler(constants: list) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
 
 
-def _training_partitions(rows: int) -> int:
+def training_partitions(rows: int) -> int:
     return max(1, math.ceil(rows / TRAIN_ROWS_PER_PARTITION))
 
 
-def fit_churn_model(train: DataFrame, constants: list, settings: ModelSettings) -> PipelineModel:
-    rows = train.count()
-    labelled = train.withColumn("label", F.col(LABEL).cast("double")).repartition(_training_partitions(rows))
+def churn_pipeline(constants: list, settings: ModelSettings) -> Pipeline:
+    """Scaler, assembler and trees, to be fitted on rows with a column ``label``."""
     classifier = GBTClassifier(
         featuresCol="features",
         labelCol="label",
@@ -146,7 +145,13 @@ def fit_churn_model(train: DataFrame, constants: list, settings: ModelSettings)
         maxBins=settings.max_bins,
     )
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in settings.features], outputCol="features")
-    return Pipeline(stages=[scaler(constants), assembler, classifier]).fit(labelled)
+    return Pipeline(stages=[scaler(constants), assembler, classifier])
+
+
+def fit_churn_model(train: DataFrame, constants: list, settings: ModelSettings) -> PipelineModel:
+    rows = train.count()
+    labelled = train.withColumn("label", F.col(LABEL).cast("double")).repartition(training_partitions(rows))
+    return churn_pipeline(constants, settings).fit(labelled)
 
 
 def score(model: PipelineModel, features: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freguesia.functions.dates import days_between
+from freguesia.functions.dates import as_of_lit, days_between
 from freguesia.operators.joins import join_dimension
 from freguesia.operators.staging import STG_ORDERS_COLUMNS, completed_orders
 from freguesia.plans.common import staged_order_items, staged_orders, staged_tables
 from freguesia.plans.reports import product_categories
+from freguesia.session import DEFAULT_AS_OF
 from freguesia.sources.raw import read_raw
 from freguesia.sources.schemas import CANCELLED, DELIVERED, PROCESSING, RETURNED
 from freguesia.sources.sinks import overwrite_table
@@ -162,6 +163,24 @@ def product_affinity_pairs(stg_orders: DataFrame, stg_order_items: DataFrame) ->
     )
 
 
+def second_order_survival(stg_orders: DataFrame, as_of) -> DataFrame:
+    """How long customers take to order again, with those who haven't yet counted up to ``as_of``.
+
+    One row per day of waiting on which second orders came; ``still_waiting`` is the Kaplan-Meier estimate. Only each
+    customer's first two orders leave a task, and there are no more rows than days in the data.
+    """
+    orders = current_orders(stg_orders).where(F.col("order_date") <= as_of_lit(as_of)).select("customer_id", "order_date")
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date"))
+    first_two = orders.withColumn("__place", place).where("__place <= 2").groupBy("customer_id")
+    waits = first_two.agg(F.min("order_date").alias("first"), F.max("order_date").alias("second"), (F.count(F.lit(1)) > 1).alias("again"))
+    wait = F.timestamp_diff("DAY", F.col("first"), F.when(F.col("again"), F.col("second")).otherwise(as_of_lit(as_of)))
+    days = waits.groupBy(wait.cast("int").alias("day")).agg(F.count(F.lit(1)).alias("waits"), F.count_if("again").alias("second_orders"))
+    longest_first, in_order = Window.orderBy(F.desc("day")), Window.orderBy("day")
+    at_risk = days.withColumn("at_risk", F.sum("waits").over(longest_first)).where("second_orders > 0")
+    still = F.product(1 - F.col("second_orders") / F.col("at_risk")).over(in_order)
+    return at_risk.select("day", "at_risk", "second_orders", still.alias("still_waiting"))
+
+
 # Jobs over a folder of raw tables.
 
 
@@ -185,3 +204,7 @@ def run_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_product_affinity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_affinity_pairs(staged_orders(spark, tables_dir), staged_order_items(spark, tables_dir))
+
+
+def run_second_order_survival(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return second_order_survival(staged_orders(spark, tables_dir), as_of)

@@ -12,13 +12,14 @@ under the session's checkpoint folder and return the final result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from freguesia.functions.dates import day_start, elapsed_days, month_start
+from freguesia.functions.dates import as_of_lit, day_start, elapsed_days, month_start
 from freguesia.functions.labels import is_delivered
 from freguesia.functions.money import cents
+from freguesia.operators.islands import MICROS_PER_DAY, cell, joined_cells
 from freguesia.operators.staging import (
     STG_ORDERS_COLUMNS,
     reject_reason,
@@ -38,6 +39,12 @@ MAX_BROADCAST_PRODUCTS = 2_000_000
 BY_CUSTOMER = latest_rows("customer_id")
 BY_DAY = latest_rows("day_start")
 UNITS = summed_rows("customer_id", "product_id")
+BY_CELL = latest_rows("customer_id", "cell")
+BY_ORDER = latest_rows("customer_id", "cell", "order_id")
+
+# A customer is overdue once the days since the last order exceed 30.
+OVERDUE_DAYS = 31
+BURST_GAP_HOURS = 24
 
 
 def _paths(base: str) -> tuple[str, str]:
@@ -206,6 +213,62 @@ def read_enriched_items(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(_paths(base)[0])
 
 
+# Customers who have gone too long without an order.
+
+
+def start_order_pauses(spark: SparkSession, tables_dir: str, base: str, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep the first and last order of each customer in every stretch of 31 days."""
+    orders = stage_orders(stream_raw(spark, tables_dir, "raw_orders", max_files_per_trigger)).where(F.col("order_date").isNotNull())
+    updates = orders.groupBy("customer_id", cell("order_date", OVERDUE_DAYS * MICROS_PER_DAY).alias("cell")).agg(
+        F.min("order_date").alias("first"), F.max("order_date").alias("last")
+    )
+    out, ckpt = _paths(base)
+    return start_merged(updates, out, ckpt, BY_CELL, available_now=available_now)
+
+
+def read_overdue_alerts(spark: SparkSession, base: str, as_of) -> DataFrame:
+    """Every pause between orders that had lasted 31 days by ``as_of``, and the order that ended it, if any.
+
+    An alert depends on the clock only, not on a further row of the customer. A late order withdraws or corrects it.
+    """
+    runs = joined_cells(current_rows(spark, _paths(base)[0], BY_CELL), "customer_id", OVERDUE_DAYS * MICROS_PER_DAY, including=False)
+    runs = runs.groupBy("customer_id", "run_start").agg(F.max("last").alias("last_order_date"))
+    next_run = F.lead("run_start").over(Window.partitionBy("customer_id").orderBy("run_start"))
+    due = F.col("last_order_date") + F.make_dt_interval(F.lit(OVERDUE_DAYS))
+    return runs.select("customer_id", "last_order_date", due.alias("due_at"), next_run.alias("returned_at")).where(F.col("due_at") <= as_of_lit(as_of))
+
+
+# Orders placed in quick succession.
+
+
+def start_purchase_bursts(
+    spark: SparkSession, tables_dir: str, base: str, max_files_per_trigger: int | None = None, available_now: bool = True, gap_hours: int = BURST_GAP_HOURS
+) -> StreamingQuery:
+    """Keep when each order of a customer was placed: its first and last time in every stretch of ``gap_hours``."""
+    orders = stage_orders(stream_raw(spark, tables_dir, "raw_orders", max_files_per_trigger)).where(F.col("order_date").isNotNull())
+    updates = orders.groupBy("customer_id", cell("order_date", gap_hours * MICROS_PER_DAY // 24).alias("cell"), "order_id").agg(
+        F.min("order_date").alias("first"), F.max("order_date").alias("last")
+    )
+    out, ckpt = _paths(base)
+    return start_merged(updates, out, ckpt, BY_ORDER, available_now=available_now)
+
+
+def read_purchase_bursts(spark: SparkSession, base: str, gap_hours: int = BURST_GAP_HOURS) -> DataFrame:
+    """Runs of orders at most ``gap_hours`` apart that hold two orders or more.
+
+    A customer's runs are found from one row for each stretch of time; orders are then counted by run.
+    """
+    orders = current_rows(spark, _paths(base)[0], BY_ORDER)
+    cells = orders.groupBy("customer_id", "cell").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count(F.lit(1)).alias("__orders"))
+    runs = joined_cells(cells, "customer_id", gap_hours * MICROS_PER_DAY // 24, including=True)
+    # Single orders, most of all, need no second look.
+    whole = Window.partitionBy("customer_id", "run_start")
+    busy = runs.withColumns({"burst_end": F.max("last").over(whole), "__orders": F.sum("__orders").over(whole)}).where("__orders > 1")
+    found = orders.select("customer_id", "cell", "order_id").join(busy.select("customer_id", "cell", "run_start", "burst_end"), ["customer_id", "cell"])
+    bursts = found.groupBy("customer_id", F.col("run_start").alias("burst_start"), "burst_end").agg(F.count_distinct("order_id").alias("orders"))
+    return bursts.where(F.col("orders") > 1)
+
+
 # Whole runs in fresh folders.
 
 
@@ -249,3 +312,15 @@ def run_streaming_item_enrichment(spark: SparkSession, tables_dir: str) -> DataF
     base = fresh_folder(spark, "item-enrichment")
     _run(start_item_enrichment(spark, tables_dir, base))
     return read_enriched_items(spark, base)
+
+
+def run_reorder_overdue_alerts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    base = fresh_folder(spark, "order-pauses")
+    _run(start_order_pauses(spark, tables_dir, base))
+    return read_overdue_alerts(spark, base, as_of)
+
+
+def run_purchase_bursts(spark: SparkSession, tables_dir: str, gap_hours: int = BURST_GAP_HOURS) -> DataFrame:
+    base = fresh_folder(spark, "purchase-bursts")
+    _run(start_purchase_bursts(spark, tables_dir, base, gap_hours=gap_hours))
+    return read_purchase_bursts(spark, base, gap_hours)

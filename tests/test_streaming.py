@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from freguesia.plans.common import staged_tables
 from freguesia.operators.customer_stats import customer_item_stats, customer_order_stats
 from freguesia.sources.raw import read_raw
+from freguesia.sources.schemas import RAW_SCHEMAS
 from freguesia.streaming import jobs, sinks
 
 from compare import spark_rows
+from fixtures import ts
 
 AS_OF = "2025-01-01 00:00:00"
 
@@ -70,9 +72,11 @@ def test_order_ingest_counts_each_row_once_after_restart(spark, sf0001, stream_d
     [
         ("raw_orders", jobs.start_daily_revenue, jobs.read_daily_revenue, jobs.run_streaming_daily_revenue),
         ("raw_orders", jobs.start_rfm_state, lambda s, b: jobs.read_rfm_segment_counts(s, b, AS_OF), jobs.run_streaming_rfm_segment_counts),
+        ("raw_orders", jobs.start_order_pauses, lambda s, b: jobs.read_overdue_alerts(s, b, AS_OF), jobs.run_reorder_overdue_alerts),
+        ("raw_orders", jobs.start_purchase_bursts, jobs.read_purchase_bursts, jobs.run_purchase_bursts),
         ("raw_order_items", jobs.start_item_enrichment, jobs.read_enriched_items, jobs.run_streaming_item_enrichment),
     ],
-    ids=["daily_revenue", "rfm_state", "item_enrichment"],
+    ids=["daily_revenue", "rfm_state", "overdue_alerts", "purchase_bursts", "item_enrichment"],
 )
 def test_resumed_job_equals_one_run(spark, sf0001, stream_dirs, table, start, read, whole):
     source, state = stream_dirs
@@ -83,6 +87,37 @@ def test_resumed_job_equals_one_run(spark, sf0001, stream_dirs, table, start, re
     assert spark_rows(read(spark, state)) == spark_rows(whole(spark, sf0001))
 
 
+def orders_file(spark, folder, rows):
+    """Made-up orders (order, customer, time)."""
+    whole = [(order, customer, None, None, ts(time)) for order, customer, time in rows]
+    spark.createDataFrame(whole, RAW_SCHEMAS["raw_orders"]).coalesce(1).write.mode("append").parquet(f"{folder}/raw_orders.parquet")
+
+
+def test_alerts_are_raised_and_corrected_by_late_orders(spark, stream_dirs):
+    source, state = stream_dirs
+    alerts = lambda as_of: {tuple(map(str, r)) for r in jobs.read_overdue_alerts(spark, state, as_of).drop("due_at").collect()}
+    orders_file(spark, source, [(1, 1, "2024-01-01 00:00:00"), (2, 1, "2024-03-01 00:00:00"), (3, 2, "2024-01-01 00:00:00"), (4, 2, "2024-02-01 00:00:00"), (5, 3, None)])
+    jobs._run(jobs.start_order_pauses(spark, source, state))
+    first = {("1", "2024-01-01 00:00:00", "2024-03-01 00:00:00"), ("2", "2024-01-01 00:00:00", "2024-02-01 00:00:00")}
+    assert alerts("2024-03-02 23:59:59") == first
+    assert alerts("2024-03-03 00:00:00") == first | {("2", "2024-02-01 00:00:00", "None")}
+    # A late order splits one pause, and another ends before it is an alert.
+    orders_file(spark, source, [(6, 1, "2024-01-20 00:00:00"), (7, 2, "2024-01-31 23:59:59")])
+    jobs._run(jobs.start_order_pauses(spark, source, state))
+    assert alerts("2024-03-02 23:59:59") == {("1", "2024-01-20 00:00:00", "2024-03-01 00:00:00")}
+
+
+def test_a_late_order_joins_two_bursts(spark, stream_dirs):
+    source, state = stream_dirs
+    orders_file(spark, source, [(1, 1, "2024-01-01 00:00:00"), (1, 1, "2024-01-01 09:00:00"), (2, 1, "2024-01-02 09:00:00"), (3, 1, "2024-01-04 00:00:00"), (4, 1, "2024-01-04 05:00:00"), (5, 2, "2024-01-04 05:00:00")])
+    jobs._run(jobs.start_purchase_bursts(spark, source, state))
+    bursts = lambda: {(str(r["burst_start"]), str(r["burst_end"]), r["orders"]) for r in jobs.read_purchase_bursts(spark, state).collect()}
+    assert bursts() == {("2024-01-01 00:00:00", "2024-01-02 09:00:00", 2), ("2024-01-04 00:00:00", "2024-01-04 05:00:00", 2)}
+    orders_file(spark, source, [(6, 1, "2024-01-03 05:00:00")])
+    jobs._run(jobs.start_purchase_bursts(spark, source, state))
+    assert bursts() == {("2024-01-01 00:00:00", "2024-01-04 05:00:00", 5)}
+
+
 def test_snapshots_do_not_change_results(spark, sf0001, stream_dirs, monkeypatch):
     source, state = stream_dirs
     monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)

@@ -6,7 +6,8 @@ intervals of words, which are removed.
 
 There are as many windows as words, so they travel packed. Each task first settles the windows that repeat
 within what it has read: only the smallest document's are sent on, so a passage in a third of all documents is
-sent once for every few hundred thousand words. The groups are ranges of the hash and thus equally full.
+sent once for every few hundred thousand words. The groups are ranges of the hash and thus equally full. What they
+find returns to the texts packed as well, in one piece for each group of documents.
 
 A hash has 56 bits beside those that choose the group, at least 61 from 32 groups on; equal hashes count as
 equal windows.
@@ -18,6 +19,7 @@ table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freguesia.llm.tables import limit_batches, read_documents
-from freguesia.llm.word_arrays import window_hashes, word_blocks
+from freguesia.llm.word_arrays import WordBlock, window_hashes, word_blocks
 
 WIDTH = 13
 #: Windows that a task gathers before it sends them, and bytes of text for each group.
@@ -51,8 +53,8 @@ def merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     return docs[first], starts[first], ends[np.append(first[1:], len(docs)) - 1] if len(first) else ends
 
 
-def repeated(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, whether a smaller document holds it too; and how many share its hash."""
+def repeated(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each window, whether a smaller document holds it too."""
     order = np.argsort(hashes)
     ordered = hashes[order]
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(order)])
@@ -126,62 +128,86 @@ def _posted(buckets: int, width: int):
     return run
 
 
-INTERVALS = "doc_id long, starts array<long>, ends array<long>"
+def _settled(groups: int, width: int):
+    """A row for each group of documents: the intervals that repeat a smaller one."""
 
-
-def _settled(width: int):
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         hashes, docs, starts = (np.concatenate(c) for c in zip(*map(_unpacked, rows)))
         later = repeated(hashes, docs)
-        gone = np.concatenate([from_planes(r["gone"], np.int64).reshape(-1, 3) for r in rows])
-        docs = np.concatenate([docs[later], gone[:, 0]])
-        ends = np.concatenate([starts[later] + np.int64(width), gone[:, 2]])
-        starts = np.concatenate([starts[later].astype(np.int64), gone[:, 1]])
-        order = np.argsort(docs, kind="stable")
-        docs, starts, ends = docs[order], starts[order], ends[order]
-        first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])[: len(docs)])
-        upto = pa.array(np.append(first, len(docs)), pa.int32())
-        return pa.table([pa.array(docs[first]), *(pa.ListArray.from_arrays(upto, pa.array(c)) for c in (starts, ends))], ["doc_id", "starts", "ends"])
+        spans = np.stack([docs[later], starts[later].astype(np.int64), starts[later] + np.int64(width)])
+        spans = np.concatenate([spans, *(from_planes(r["gone"], np.int64).reshape(-1, 3).T for r in rows)], axis=1)
+        spans = spans[:, np.argsort(spans[0], kind="stable")]
+        first = np.flatnonzero(np.append(True, spans[0, 1:] != spans[0, :-1])[: spans.shape[1]])
+        group = np.fromiter((zlib.crc32(b"%d" % d) % groups for d in spans[0, first].tolist()), np.int64, len(first))
+        group = np.repeat(group, np.diff(np.append(first, spans.shape[1])))
+        order = np.argsort(group, kind="stable")
+        spans, group = spans[:, order], group[order]
+        cut = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)]).tolist()
+        packed = [planes(np.ascontiguousarray(spans[:, i:j]).reshape(-1)) for i, j in zip(cut, [*cut[1:], len(group)])]
+        return pa.table([pa.array(group[cut]), pa.array(packed, pa.binary())], ["part", "spans"])
 
     return run
 
 
-def repeated_intervals(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Runs of words that repeat a smaller document: doc_id, starts, ends. They may overlap, over several rows."""
-    limit_batches(docs.sparkSession)
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    buckets = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_TEXT) or 1
-    posted = texts.mapInArrow(_posted(buckets, width), "bucket long, hashes binary, steps binary, docs binary, counts binary, gone binary")
-    return posted.groupBy("bucket").applyInArrow(_settled(width), INTERVALS)
+def _left(block: WordBlock, ids: np.ndarray, spans: np.ndarray) -> pa.RecordBatch:
+    """What is left of the block's texts without ``spans`` (document, start, end), which are in order of document."""
+    docs = ids[block.begin : block.end]
+    begin, end = np.searchsorted(spans[0], docs), np.searchsorted(spans[0], docs, side="right")
+    sizes = end - begin
+    at = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    # Spans open and close; a word is removed while one is open. Rows that share an id may be shorter than its spans.
+    first, most = np.repeat(block.first[:-1], sizes), np.repeat(block.first[1:], sizes)
+    change = np.zeros(len(block.starts) + 1, np.int64)
+    np.add.at(change, np.minimum(first + spans[1, at], most), 1)
+    np.add.at(change, np.minimum(first + spans[2, at], most), -1)
+    keep = np.cumsum(change[:-1]) == 0
+    words, text = np.diff(block.first), block.text_of_word()
+    same = text[1:] == text[:-1]
+    opens = np.flatnonzero(~keep & np.append(True, keep[:-1] | ~same)[: len(keep)])
+    closes = np.flatnonzero(~keep & np.append(keep[1:] | ~same, True)[: len(keep)])
+    runs = pa.StructArray.from_arrays([pa.array(x - block.first[text[opens]]) for x in (opens, closes + 1)], ["start", "end"])
+    removed = pa.ListArray.from_arrays(pa.array(np.searchsorted(opens, block.first), pa.int32()), runs)
+    left = np.diff(np.append(0, np.cumsum(keep))[block.first])
+    columns = [pa.array(words), pa.array(words - left), removed, pa.array(block.joined(keep), pa.binary())]
+    return pa.record_batch(columns, ["n_words", "n_removed", "removed", "kept"])
+
+
+LEFT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
+
+
+def _without(texts: Iterator[pa.RecordBatch], spans: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in texts:
+        ids = batch["doc_id"].fill_null(0).to_numpy()
+        for block in word_blocks(batch["text"]):
+            left = _left(block, ids, spans)
+            yield pa.record_batch([batch["doc_id"].slice(block.begin, len(left)), *left.columns], ["doc_id", *left.schema.names])
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = batch["intervals"].to_pylist()
-        for block in word_blocks(batch["text"]):
-            # Intervals open and close; a word is removed while one is open.
-            change = np.zeros(len(block.starts) + 1, np.int64)
-            for row, begin, end in zip(range(block.begin, block.end), block.first[:-1].tolist(), block.first[1:].tolist()):
-                for part in found[row] or []:
-                    np.add.at(change, np.minimum(begin + np.array(part["starts"]), end), 1)
-                    np.add.at(change, np.minimum(begin + np.array(part["ends"]), end), -1)
-            keep = np.cumsum(change[:-1]) == 0
-            words = np.diff(block.first)
-            left = np.diff(np.append(0, np.cumsum(keep))[block.first])
-            columns = [pa.array(words), pa.array(words - left), pa.array(block.joined(keep), pa.binary())]
-            yield pa.record_batch([batch["doc_id"].slice(block.begin, block.end - block.begin), *columns], ["doc_id", "n_words", "n_removed", "kept"])
+def _group_without(texts: pa.Table, found: pa.Table) -> pa.Table:
+    parts = [from_planes(s.as_py(), np.int64).reshape(3, -1) for s in found["spans"]]
+    spans = np.concatenate([np.empty((3, 0), np.int64), *parts], axis=1)
+    left = list(_without(texts.to_batches(), spans[:, np.argsort(spans[0], kind="stable")]))
+    return pa.Table.from_batches(left)
 
 
 def without_repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """What is left of each text: doc_id, n_words, n_removed and kept (its other words, joined by one space)."""
+    """What is left of each text: doc_id, n_words, n_removed, removed and kept.
+
+    ``removed`` has the maximal intervals of words that are gone, ``kept`` the other words, joined by one space.
+    """
+    limit_batches(docs.sparkSession)
     kind = dict(docs.dtypes)["doc_id"]
-    found = repeated_intervals(docs, width).groupBy("doc_id").agg(F.collect_list(F.struct("starts", "ends")).alias("intervals"))
+    groups = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_TEXT) or 1
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    named = texts.where("doc_id IS NOT NULL").join(found, "doc_id", "left").select("doc_id", "text", "intervals")
-    nameless = texts.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast(named.schema["intervals"].dataType).alias("intervals"))
-    left = named.union(nameless).mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept binary")
-    return left.withColumn("doc_id", F.col("doc_id").cast(kind))
+    named = texts.where("doc_id IS NOT NULL")
+    posted = named.mapInArrow(_posted(groups, width), "bucket long, hashes binary, steps binary, docs binary, counts binary, gone binary")
+    found = posted.groupBy("bucket").applyInArrow(_settled(groups, width), "part long, spans binary")
+    part = (F.crc32(F.col("doc_id").cast("string")) % groups).alias("part")
+    left = named.groupBy(part).cogroup(found.groupBy("part")).applyInArrow(_group_without, LEFT)
+    nothing = np.empty((3, 0), np.int64)
+    nameless = texts.where("doc_id IS NULL").mapInArrow(lambda batches: _without(batches, nothing), LEFT)
+    return left.union(nameless).withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 def run_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,10 @@ The pivots are a sample of ``pivots`` vectors, the one thing that is sampled: ev
 with many vectors or queries is cut into blocks, each pair of which is one task's work, so a third of
 all rows around one pivot is no hot spot. Each block hands on its best for each query.
 
-Defined results for odd input: vectors that are null, zero, of another length than the pivots, or hold null
+A query far from all others may find too few vectors in its files. It then reads all of them and measures
+everything, so each query gets as many neighbours as there are.
+
+Defined results for odd input: vectors that are null, zero, of another length than most, or hold null
 or non-finite components take no part; repeated ids are one vector each; ties go to the smaller id; an
 empty table gives an empty result; other columns are ignored.
 """
@@ -18,7 +21,7 @@ empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -27,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freguesia.llm.tables import read_embeddings
+from freguesia.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -104,23 +108,10 @@ def _searched(dim: int, k: int, shape: IndexShape):
     return run
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shape: IndexShape = IndexShape()) -> DataFrame:
-    """The k nearest rows found for each query by inner product: query_id, rank, vec_id, score.
-
-    ``vectors`` has columns vec_id and embedding; ``is_query`` tells which rows are queries too.
-    """
-    spark = vectors.sparkSession
-    rows = vectors.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"), is_query.alias("is_query"))
-    pivots = [r[0] for r in rows.orderBy(F.xxhash64("id"), "id").limit(shape.pivots).select("vector").collect()]
-    if not pivots:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dim = len(pivots[0])
-    pivots = np.array([p for p in pivots if len(p) == dim], np.float64)
-    kind = dict(rows.dtypes)["vector"]
-    schema = f"id long, vector {kind}, is_query boolean, ranks binary, posts array<int>, probes array<int>"
-    placed = rows.where(F.size("vector") == dim).mapInArrow(_placed(pivots, shape), schema)
+def _found(placed: DataFrame, files: Column, k: int, dim: int, shape: IndexShape) -> DataFrame:
+    """The best vectors of ``files`` for each query of ``placed``: query_id, vec_id, score."""
     posts = placed.select("id", "vector", "ranks", F.lit(False).alias("is_query"), F.explode("posts").alias("file"))
-    probes = placed.where("is_query").select("id", "vector", "ranks", "is_query", F.explode("probes").alias("file"))
+    probes = placed.where("is_query").select("id", "vector", "ranks", "is_query", F.explode(files).alias("file"))
     both = posts.union(probes)
     # At most two rows per pivot: how many blocks of vectors and of queries each file has.
     sizes = both.groupBy("file").agg(*[ceil_blocks(F.col("is_query") == side, shape.block).alias(c) for c, side in (("cuts", False), ("query_cuts", True))])
@@ -130,9 +121,36 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shape: IndexShape
     cut = cut.withColumn("part", F.explode(F.when(F.col("is_query"), every("cuts")).otherwise(F.array(own("cuts")))))
     cut = cut.withColumn("query_part", F.explode(F.when(F.col("is_query"), F.array(own("query_cuts"))).otherwise(every("query_cuts"))))
     found = cut.groupBy("file", "part", "query_part").applyInArrow(_searched(dim, k, shape), "query_id long, vec_id long, score double")
-    pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shape: IndexShape = IndexShape()) -> DataFrame:
+    """The k nearest rows found for each query by inner product: query_id, rank, vec_id, score.
+
+    ``vectors`` has columns vec_id and embedding; ``is_query`` tells which rows are queries too.
+    """
+    spark = vectors.sparkSession
+    checkpoint_root(spark)
+    rows = vectors.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"), is_query.alias("is_query"))
+    usual = rows.groupBy(F.size("vector").alias("dim")).count().orderBy(F.desc("count"), "dim").first()
+    if not usual:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    dim = usual["dim"]
+    rows = rows.where(F.size("vector") == dim)
+    pivots = np.array([r[0] for r in rows.orderBy(F.xxhash64("id"), "id").limit(shape.pivots).select("vector").collect()], np.float64)
+    kind = dict(rows.dtypes)["vector"]
+    schema = f"id long, vector {kind}, is_query boolean, ranks binary, posts array<int>, probes array<int>"
+    placed = rows.mapInArrow(_placed(pivots, shape), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = lambda pairs: pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    found = best(_found(placed, F.col("probes"), k, dim, shape)).checkpoint()
+    enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.lit(True).alias("enough"))
+    short = placed.join(enough, "id", "left").withColumn("is_query", F.col("is_query") & F.col("enough").isNull())
+    if short.where("is_query").isEmpty():
+        return found
+    every_file = F.sequence(F.lit(0), F.lit(len(pivots) - 1))
+    rest = best(_found(short, every_file, k, dim, replace(shape, measured=1.0)))
+    return found.join(enough, F.col("query_id") == F.col("id"), "left_semi").unionByName(rest)
 
 
 def ceil_blocks(rows: Column, block: int) -> Column:

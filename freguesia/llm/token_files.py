@@ -50,12 +50,12 @@ class WaveletMatrix:
     def of(cls, ids: np.ndarray, digits: int) -> WaveletMatrix:
         planes, ones = [], []
         for digit in reversed(range(digits)):
-            bit = (ids >> digit & 1).astype(bool)
+            bit = (ids & ids.dtype.type(1 << digit)) != 0
             packed = np.packbits(np.append(bit, np.zeros(-len(bit) % STEP, bool)))
             steps = np.bitwise_count(packed).reshape(-1, STEP // 8).sum(1, dtype=np.uint32)
             planes.append(packed.tobytes())
             ones.append(np.concatenate([[0], np.cumsum(steps)]).astype(np.uint32).tobytes())
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            ids = np.concatenate([np.compress(~bit, ids), np.compress(bit, ids)])
         return cls(len(ids), planes, ones)
 
     def _rank(self, plane: int, i: int) -> int:
@@ -126,12 +126,10 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.digits = (self.tokenizer.get_vocab_size() - 1).bit_length()
         self.known: dict[str, bytes] = {}
-        self.lower = np.arange(256, dtype=np.uint8)
-        self.lower[65:91] += 32
-        self.blank = np.zeros(256, bool)
-        self.blank[[9, 10, 11, 12, 13, 32]] = True
-        self.letter = np.zeros(256, bool)
-        self.letter[97:123] = self.letter[65:91] = True
+        # Tables for bytes.translate, which is several times faster than an array as index.
+        self.lower = bytes(range(256)).lower()
+        self.blank = bytes(c in b" \t\n\v\f\r" for c in range(256))
+        self.letter = bytes(chr(c).isascii() and chr(c).isalpha() for c in range(256))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -150,11 +148,14 @@ class WordTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts joined, and the offsets of each text's ids."""
-        if b"<|" not in data.tobytes():  # names of special tokens are told apart by case
-            data = self.lower[data]
-        begins = self.blank[data]
+        text = data.tobytes()
+        if b"<|" not in text:  # names of special tokens are told apart by case
+            text = text.translate(self.lower)
+        data = np.frombuffer(text, np.uint8)
+        begins = np.frombuffer(bytearray(text.translate(self.blank)), bool)
         # The tokenizer itself parts a letter from a full stop or comma.
-        begins[1:] |= self.letter[data[:-1]] & ((data[1:] == 44) | (data[1:] == 46))
+        letter = np.frombuffer(text.translate(self.letter), bool)
+        begins[1:] |= letter[:-1] & ((data[1:] == 44) | (data[1:] == 46))
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(begins)
         words, codes = distinct_words(data, starts)

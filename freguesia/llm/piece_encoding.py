@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -67,18 +68,33 @@ class PieceModel:
         self.known: dict[str, bytes] = {}
 
     def merged(self, word: str, until: int = 1) -> list[str]:
-        """Pieces of ``word`` by merging the best neighbours again and again, while more than ``until`` are left."""
-        parts, scores = list(word), self.scores
-        while len(parts) > until:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        """Pieces of ``word`` by merging the best neighbours again and again, while more than ``until`` are left.
+
+        Possible merges wait in a heap, best and then leftmost first, so long words take little more than linear time.
+        """
+        parts: list[str | None] = list(word)
+        left, right, n = [i - 1 for i in range(len(parts))], [i + 1 for i in range(len(parts))], len(parts)
+        waiting: list[tuple[float, int, str]] = []
+
+        def offer(i: int) -> None:
+            if i >= 0 and right[i] < len(parts):
+                both = parts[i] + parts[right[i]]
+                if both in self.scores:
+                    heappush(waiting, (-self.scores[both], i, both))
+
+        for i in range(len(parts)):
+            offer(i)
+        while waiting and n > until:
+            _, i, both = heappop(waiting)
+            j = right[i]
+            if parts[i] is None or j >= len(parts) or parts[i] + parts[j] != both:
+                continue  # one of the two has been merged with another neighbour since
+            parts[i], parts[j], right[i], n = both, None, right[j], n - 1
+            if right[i] < len(parts):
+                left[right[i]] = i
+            offer(left[i])
+            offer(i)
+        return [p for p in parts if p is not None]
 
     def _halves(self, piece: str) -> tuple[str, str]:
         """The two pieces whose merge gives ``piece``."""

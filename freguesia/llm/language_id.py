@@ -10,8 +10,8 @@ As the counts are frozen, the code length of a byte depends only on the three by
 lengths are therefore worked out once, and scoring looks them up.
 
 Bytes are folded first: ASCII letters to lower case, digits to 0, other ASCII characters to a space.
-The model is trained on all labelled texts that are not held out. Its size has a documented bound:
-``contexts`` contexts of three bytes, the most frequent ones, for all languages together.
+The model is trained on all labelled texts that are not held out. Its size has a documented bound for each
+language: the ``contexts`` most frequent contexts of two and of three bytes. Frequent languages take no room from rare ones.
 
 Defined results for odd input: a text that is null or has no letter is ``und`` with score 0; ties go to
 the first language in alphabetical order; without training texts everything is ``und``; repeated rows
@@ -25,7 +25,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freguesia.llm.tables import limit_batches, read_documents
@@ -87,30 +88,29 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class ContextTrees:
-    """Frozen code lengths: ``node`` by history, ``bits`` by node, next symbol and language."""
+    """Frozen code lengths of each language: the node of each history, and the bits of each next symbol there."""
 
     langs: list[str]
-    node: np.ndarray
-    bits: np.ndarray
+    node: list[np.ndarray]
+    bits: list[np.ndarray]
 
 
 def _lengths(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """P(symbol) in contexts with ``counts`` (context, symbol, language), given it in the shorter ones."""
+    """P(symbol) in contexts with ``counts`` (context, symbol), given it in the shorter ones."""
     total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
     whole = np.maximum(total + kinds, 1)
     escaped = np.where(total > 0, kinds / whole, 1.0) * shorter
     return np.where(counts > 0, counts / whole, escaped)
 
 
-def context_trees(langs: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray, contexts: int) -> ContextTrees:
-    """Trees from counts ``n`` of windows ``gram`` in the languages with number ``lang``."""
+def context_tree(gram: np.ndarray, n: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes and bits of one language from counts ``n`` of its windows ``gram``."""
     history, symbol = gram // SYMBOLS, gram % SYMBOLS
 
     def counts(context: np.ndarray, size: int) -> np.ndarray:
-        flat = np.bincount((context * SYMBOLS + symbol) * len(langs) + lang, n, size * SYMBOLS * len(langs))
-        return flat.reshape(size, SYMBOLS, len(langs))
+        return np.bincount(context * SYMBOLS + symbol, n, size * SYMBOLS).reshape(size, SYMBOLS)
 
-    p0 = _lengths(counts(np.zeros_like(symbol), 1), np.full((1, SYMBOLS, len(langs)), 1 / SYMBOLS))
+    p0 = _lengths(counts(np.zeros_like(symbol), 1), np.full((1, SYMBOLS), 1 / SYMBOLS))
     p1 = _lengths(counts(history % SYMBOLS, SYMBOLS), p0)
     bits, node = [p1], np.tile(np.arange(SYMBOLS, dtype=np.int32), SYMBOLS**2)
     for order in (2, 3):
@@ -121,29 +121,32 @@ def context_trees(langs: list[str], lang: np.ndarray, gram: np.ndarray, n: np.nd
         number = np.full(SYMBOLS**order, -1)
         number[kept] = np.arange(len(kept))
         mine = number[context] >= 0
-        flat = (number[context][mine] * SYMBOLS + symbol[mine]) * len(langs) + lang[mine]
-        own = np.bincount(flat, n[mine], len(kept) * SYMBOLS * len(langs)).reshape(-1, SYMBOLS, len(langs))
+        own = np.bincount(number[context][mine] * SYMBOLS + symbol[mine], n[mine], len(kept) * SYMBOLS).reshape(-1, SYMBOLS)
         before = sum(map(len, bits))
         # The shorter context of a kept one is the node that its last symbols have so far.
         bits.append(_lengths(own, np.concatenate(bits)[node[kept]]))
         known = np.tile(number, SYMBOLS ** (3 - order))
         node = np.where(known >= 0, known + before, node).astype(np.int32)
-    return ContextTrees(langs, node, -np.log2(np.concatenate(bits)).astype(np.float32).reshape(-1, len(langs)))
+    small = np.uint16 if node.max() < 1 << 16 else np.int32
+    return node.astype(small), -np.log2(np.concatenate(bits)).astype(np.float32).ravel()
 
 
-def train(labelled: DataFrame, contexts: int = 6000, windows: int = 1_000_000) -> ContextTrees | None:
+def train(labelled: DataFrame, contexts: int = 3000, windows: int = 300_000) -> ContextTrees | None:
     """Trees from columns text and lang; None without any text.
 
-    ``windows`` bounds what reaches the driver: the most frequent four-byte windows of all languages.
+    ``windows`` bounds what reaches the driver: the most frequent four-byte windows of each language.
     """
     limit_batches(labelled.sparkSession)
     counted = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang").mapInArrow(_counts, "lang string, gram long, n long")
-    total = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "gram").limit(windows).toArrow()
+    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    total = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("place", F.row_number().over(frequent))
+    total = total.where(F.col("place") <= windows).select("lang", "gram", "n").toArrow()
     if not len(total):
         return None
-    langs = sorted(set(total["lang"].to_pylist()))
-    number = np.array([langs.index(x) for x in total["lang"].to_pylist()])
-    return context_trees(langs, number, total["gram"].to_numpy(), total["n"].to_numpy(), contexts)
+    langs = sorted(pc.unique(total["lang"]).to_pylist())
+    tables = [total.filter(pc.equal(total["lang"], lang)) for lang in langs]
+    trees = [context_tree(t["gram"].to_numpy(), t["n"].to_numpy(), contexts) for t in tables]
+    return ContextTrees(langs, [node for node, _ in trees], [bits for _, bits in trees])
 
 
 def code_lengths(trees: ContextTrees, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -153,8 +156,8 @@ def code_lengths(trees: ContextTrees, data: np.ndarray, offsets: np.ndarray) ->
         return total
     filled = np.flatnonzero(np.diff(offsets))
     symbols, history = _windows(data, offsets)
-    bits = trees.bits[trees.node[history] * SYMBOLS + symbols]
-    total[filled] = np.add.reduceat(bits, offsets[:-1][filled], axis=0, dtype=np.float64)
+    for k, (node, bits) in enumerate(zip(trees.node, trees.bits)):
+        total[filled, k] = np.add.reduceat(bits[node[history].astype(np.int32) * SYMBOLS + symbols], offsets[:-1][filled], dtype=np.float64)
     return total
 
 

@@ -1,6 +1,7 @@
 """Sharding by Hilbert curve, so that files can be skipped by any of several columns.
 
-Each document is a point: its metadata columns, each quantised to a few bits by approximate quantiles.
+Each document is a point: its metadata columns, each quantised to a few bits. Numbers are cut at approximate
+quantiles; strings at whole values that part the distinct ones evenly, so sources that begin alike are told apart.
 The Hilbert curve visits all cells of that space such that neighbours on the curve are neighbours
 in every dimension. Documents are sorted by their place on the curve and the order is cut into shards of
 equal row counts, so each shard spans a narrow range of every column, and a filter on any of them can
@@ -22,10 +23,12 @@ from freguesia.llm.tables import read_documents
 from freguesia.operators.ranking import global_rank, tile_of_rank
 
 
-def ordered_number(value: Column) -> Column:
-    """A number that orders strings as their first six UTF-8 bytes do."""
-    head = F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), 1, 6)), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def string_bounds(points: DataFrame, name: str, cells: int) -> list[str]:
+    """The least string of each cell but the first, where cells hold equally many distinct values."""
+    ranked = global_rank(points.where(F.col(name).isNotNull()).select(name).distinct(), [F.col(name)], "_rank", "_total")
+    least = ranked.groupBy(tile_of_rank(F.col("_rank"), F.col("_total"), cells).alias("_cell")).agg(F.min(name).alias("least"))
+    # One row per cell reaches the driver. The first cell also takes nulls.
+    return [r["least"] for r in least.where("_cell > 1").collect()]
 
 
 def hilbert_index(cells: str, n: int, bits: int) -> Column:
@@ -51,17 +54,19 @@ def hilbert_index(cells: str, n: int, bits: int) -> Column:
 def hilbert_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int = 16, bits: int = 4) -> DataFrame:
     """Shard (from 0) and slot (from 0, without gaps) of each document, in the order of the curve.
 
-    ``dimensions`` names numeric columns to make; they are returned beside doc_id, size, text_crc32,
-    hilbert, shard and slot. Row counts of any two shards differ by one at most.
+    ``dimensions`` names columns to make, of numbers or strings; they are returned as dim_<name> beside doc_id,
+    size, text_crc32, hilbert, shard and slot. Row counts of any two shards differ by one at most.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     crc = F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
-    points = docs.select("doc_id", size.alias("size"), crc.alias("text_crc32"), *[e.cast("double").alias(f"dim_{k}") for k, e in dimensions.items()])
+    points = docs.select("doc_id", size.alias("size"), crc.alias("text_crc32"), *[e.alias(f"dim_{k}") for k, e in dimensions.items()])
     names = [f"dim_{k}" for k in dimensions]
+    strings = [c for c, kind in points.dtypes if c in names and kind == "string"]
     steps = [k / 2**bits for k in range(1, 2**bits)]
     # At most 2 ** bits - 1 bounds for each dimension reach the driver.
-    bounds = points.agg(*[F.percentile_approx(c, steps, 10_000).alias(c) for c in names]).first()
-    cells = [sum((F.when(F.col(c) > b, 1).otherwise(0) for b in bounds[c] or []), F.lit(0)) for c in names]
+    quantiles = points.agg(F.count(F.lit(1)), *[F.percentile_approx(c, steps, 10_000).alias(c) for c in names if c not in strings]).first()
+    above = {c: [F.col(c) >= b for b in string_bounds(points, c, 2**bits)] if c in strings else [F.col(c) > b for b in quantiles[c] or []] for c in names}
+    cells = [sum((F.when(higher, 1).otherwise(0) for higher in above[c]), F.lit(0)) for c in names]
     placed = points.withColumn("_cells", F.array(*cells)).withColumn("hilbert", hilbert_index("_cells", len(names), bits)).drop("_cells")
     ranked = global_rank(placed, [F.col("hilbert"), F.col("doc_id"), F.col("text_crc32")], "_rank", "_total")
     shard = tile_of_rank(F.col("_rank"), F.col("_total"), shards) - 1
@@ -78,7 +83,7 @@ def shard_ranges(sharded: DataFrame) -> DataFrame:
 
 def run_hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards by language, source and length; counts differ by one at most."""
-    dimensions = {"lang": ordered_number(F.col("lang")), "source": ordered_number(F.col("source")), "length": F.octet_length("text")}
+    dimensions = {"lang": F.col("lang"), "source": F.col("source"), "length": F.octet_length("text")}
     placed = hilbert_shards(read_documents(spark, folder), dimensions)
     columns = ["doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "hilbert"]
     return placed.select(*columns)

@@ -10,7 +10,8 @@ of such lines is rejected. The steps:
    or else every line of a popular page would look like a menu;
 3. a line above both limits (``min_texts`` texts and a share of the host's texts) is boilerplate. The
    share is ``max_share`` on hosts of up to ``small_host`` texts and falls with the square root of the
-   size beyond: a menu of one section is a small part of a large host, but still in many texts;
+   size beyond: a menu of one section is a small part of a large host, but still in many texts. It never
+   falls under ``least_share``, or else common phrases of a very large host would count as menus;
 4. a document is rejected when less than ``min_left_share`` of its characters remain.
 
 Documents must also pass per-document rules: at least ``min_words`` words, and at most half of them
@@ -43,6 +44,7 @@ class QualityRules:
     min_texts: int = 10
     max_share: float = 0.1
     small_host: int = 100
+    least_share: float = 0.001
     min_left_share: float = 0.3
 
 
@@ -113,6 +115,12 @@ def _line_rows(docs: DataFrame) -> DataFrame:
     return lines.select("_host", "text_key", "doc_id", "l.line", "l.chars")
 
 
+def most_texts(host_texts: Column, rules: QualityRules) -> Column:
+    """In how many of a host's texts a line may stand before it counts as boilerplate."""
+    falling = rules.max_share * F.sqrt(host_texts * F.least(host_texts, F.lit(rules.small_host)))
+    return F.greatest(falling, rules.least_share * host_texts)
+
+
 def boilerplate_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Lines above the limits: _host, line."""
     lines = _line_rows(docs)
@@ -120,8 +128,7 @@ def boilerplate_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = per_text.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("n_texts")).where(F.col("n_texts") >= rules.min_texts)
     hosts = docs.groupBy("_host", F.xxhash64("_text").alias("text_key")).agg(F.count(F.lit(1)).alias("n"))
     hosts = hosts.groupBy("_host").agg(F.count(F.lit(1)).alias("host_texts"))
-    limit = rules.max_share * F.sqrt(F.col("host_texts") * F.least("host_texts", F.lit(rules.small_host)))
-    return texts.join(hosts, "_host").where(F.col("n_texts") > limit).select("_host", "line")
+    return texts.join(hosts, "_host").where(F.col("n_texts") > most_texts(F.col("host_texts"), rules)).select("_host", "line")
 
 
 def _prepared(docs: DataFrame, host_col: str) -> DataFrame:

@@ -32,7 +32,9 @@ class Mixture:
     """Target weights.
 
     ``weights`` maps a path such as ``("long",)`` or ``("long", "de")`` to its weight among its siblings.
-    A path that is not named weighs its tokens to the power ``temper``, which lifts small groups.
+    A path that is not named weighs its tokens to the power ``temper``, which lifts small groups. Where only
+    some siblings are named, the others keep the share they have without weights, and the named ones divide
+    the rest, so a group that nobody thought of is neither lost nor takes over.
     ``budget_share`` is the budget as a share of all tokens.
     """
 
@@ -43,6 +45,13 @@ class Mixture:
     seed: int = 17
 
 
+#: Long texts before short ones, and about half of each in English.
+DOCUMENT_MIXTURE = Mixture(
+    weights={("long",): 0.7, ("short",): 0.3}
+    | {(domain, lang): w for domain in ("long", "short") for lang, w in {"en": 0.5, "fr": 0.2, "de": 0.18, "es": 0.12}.items()}
+)
+
+
 def divide(budget: float, wants: dict, room: dict) -> dict:
     """Shares of ``budget`` by weight, none above its room; what one can't take goes to the others."""
     given, open_ = {}, {k for k in wants if wants[k] > 0}
@@ -56,6 +65,14 @@ def divide(budget: float, wants: dict, room: dict) -> dict:
     return given
 
 
+def sibling_weights(totals: dict[tuple[str, ...], int], mixture: Mixture) -> dict[tuple[str, ...], float]:
+    """Weight of each sibling, from the tokens it has; one without tokens weighs nothing."""
+    plain = {n: t**mixture.temper if t else 0.0 for n, t in totals.items()}
+    named = {n: mixture.weights[n] for n in totals if totals[n] and n in mixture.weights}
+    scale = sum(plain[n] for n in named) / (sum(named.values()) or 1)
+    return plain | {n: w * scale for n, w in named.items()}
+
+
 def leaf_budgets(tokens: dict[tuple[str, ...], int], mixture: Mixture) -> dict[tuple[str, ...], int]:
     """Token budget of each leaf, from the tokens it has."""
     if not tokens:
@@ -72,7 +89,7 @@ def leaf_budgets(tokens: dict[tuple[str, ...], int], mixture: Mixture) -> dict[t
             if len(node) == k:
                 families.setdefault(node[:-1], []).append(node)
         for parent, nodes in families.items():
-            wants = {n: mixture.weights.get(n, totals[n] ** mixture.temper) if totals[n] else 0 for n in nodes}
+            wants = sibling_weights({n: totals[n] for n in nodes}, mixture)
             budgets |= divide(budgets.get(parent, 0), wants, {n: mixture.max_epochs * totals[n] for n in nodes})
     return {leaf: int(budgets.get(leaf, 0) + 1e-6) for leaf in tokens}
 
@@ -100,7 +117,7 @@ def _cuts(sized: DataFrame, plan: DataFrame, keys: list[str], seed: int) -> Data
 
 
 def mix(docs: DataFrame, levels: dict[str, Column], mixture: Mixture = Mixture()) -> DataFrame:
-    """The chosen documents, one row per epoch: columns ``row`` (of ``docs``), ``path``, ``tokens`` and ``epoch``.
+    """The chosen documents, one row per epoch: columns ``row`` (of ``docs``), ``path``, ``tokens``, ``budget`` (of the leaf) and ``epoch``.
 
     ``levels`` names the levels of the tree from the top, each with the column expression of its group.
     """
@@ -111,16 +128,17 @@ def mix(docs: DataFrame, levels: dict[str, Column], mixture: Mixture = Mixture()
     tokens = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("tokens")
     sized = docs.select(*groups, "doc_id", tokens).where("tokens > 0").checkpoint()
     totals = {tuple(r[k] for k in keys): r["n"] for r in sized.groupBy(*keys).agg(F.sum("tokens").alias("n")).collect()}
-    plan = [(*leaf, n // totals[leaf], n % totals[leaf]) for leaf, n in leaf_budgets(totals, mixture).items()]
-    schema = ", ".join(f"{k} string" for k in keys) + ", epochs long, rest long"
+    plan = [(*leaf, n // totals[leaf], n % totals[leaf], n) for leaf, n in leaf_budgets(totals, mixture).items()]
+    schema = ", ".join(f"{k} string" for k in keys) + ", epochs long, rest long, budget long"
     # The plan and the cuts have one row per leaf of the tree.
-    cuts = F.broadcast(_cuts(sized, spark.createDataFrame(plan, schema), keys, mixture.seed))
+    budgets = spark.createDataFrame(plan, schema)
+    cuts = F.broadcast(_cuts(sized, budgets.drop("budget"), keys, mixture.seed).join(F.broadcast(budgets.select(*keys, "budget")), keys))
     rows = docs.select(*groups, "doc_id", tokens, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(cuts, keys)
     h = _order(mixture.seed, F.col("epochs"))
     times = F.col("epochs") + F.coalesce(h <= F.col("last"), h < F.col("below")).cast("long")
     chosen = rows.where("tokens > 0").withColumn("times", times).where("times > 0")
     path = F.struct(*[F.col(k).alias(name) for k, name in zip(keys, levels)]).alias("path")
-    return chosen.select("row", path, "tokens", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("epoch"))
+    return chosen.select("row", path, "tokens", "budget", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("epoch"))
 
 
 def document_levels() -> dict[str, Column]:
@@ -129,12 +147,12 @@ def document_levels() -> dict[str, Column]:
     return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
 
 
-def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+def mixed_documents(docs: DataFrame, mixture: Mixture = DOCUMENT_MIXTURE) -> DataFrame:
     """The chosen documents in their own columns, repeated once per further epoch."""
     return mix(docs, document_levels(), mixture).select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def run_source_mixing(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents chosen for a training mixture by domain, language and source, with their epochs."""
-    chosen = mix(read_documents(spark, folder).select("doc_id", "text", "lang", "source"), document_levels())
-    return chosen.select("row.doc_id", "path.domain", "path.lang", "path.source", "tokens", "epoch")
+    """Documents chosen to ``DOCUMENT_MIXTURE``, with their epochs and the token budget of their source's leaf."""
+    chosen = mix(read_documents(spark, folder).select("doc_id", "text", "lang", "source"), document_levels(), DOCUMENT_MIXTURE)
+    return chosen.select("row.doc_id", "path.domain", "path.lang", "path.source", "tokens", "epoch", "budget")

@@ -6,10 +6,13 @@ suffixes are sorted only where texts really agree:
 
 1. Each 100-byte string chooses one of its 32-byte substrings, the one with the least hash, as its
    anchor. Equal strings choose equal anchors, and neighbouring strings mostly share one. The strings
-   of one anchor form a segment of text.
+   of one anchor form a segment of text. A notice that stands in very many documents would gather a segment
+   of each, so strings with such an anchor are their own anchors instead. Which anchors these are is
+   estimated from a sample of documents; it decides only where strings meet, never what is a repeat.
 2. Segments meet by their anchor's hash. An anchor without a second segment ends here. Of equal segments all
-   but the earliest are repeats. This happens within each task before anything is shuffled, so a
-   passage in a third of all documents is posted once per task.
+   but the earliest are repeats; equal means that two hashes of different kinds agree besides the anchor's. This
+   happens within each task before anything is shuffled, so a passage in a third of all documents is posted
+   once per task.
 3. Where different segments share an anchor, their suffixes are sorted. Prefix hashes tell in one step
    whether two suffixes agree over a given length, so binary search finds their common extension, and a
    merge sort needs few and cheap comparisons. Neighbours that agree over 100 bytes are repeats once their
@@ -40,7 +43,10 @@ CHUNK = 1 << 18
 PLACE = np.uint64((1 << 24) - 1)
 #: Segments that a task gathers before it sends them, and bytes of text for each reduce group.
 SEGMENTS_AT_ONCE, GROUP_TEXT = 400_000, 16_000_000
-SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("count", "<u4")])
+#: An anchor with more different segments than this is too frequent; one in so many documents is looked at to find
+#: them, and the most frequent ones up to a limit are sent to all tasks (8 bytes each).
+FREQUENT, SAMPLED, LISTED = 50_000, 64, 100_000
+SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("check", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("count", "<u4")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("end", "<u4")])
 
 
@@ -54,8 +60,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def text_segments(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Segments of all texts: strings that start next to each other and share an anchor."""
+def text_segments(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Segments of all texts: strings that start next to each other and share an anchor.
+
+    A string whose anchor is among ``frequent`` is a segment and an anchor of its own.
+    """
     found, values = [], byte_values()
     for begin in range(0, max(len(data) - LENGTH + 1, 0), CHUNK):
         part = data[begin : begin + CHUNK + LENGTH - 1]
@@ -71,9 +80,18 @@ def text_segments(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np
         first = np.flatnonzero(change)
         count = np.diff(np.append(first, len(anchors)))
         first, count = first[inside[first]], count[inside[first]]
-        rows = np.empty(len(first), SEGMENT)
         # Anchors are least hashes, all near 0; mixed once more they spread over the groups.
-        rows["anchor"] = mix(hashes[anchors[first]] ^ BASE)
+        anchor = mix(hashes[anchors[first]] ^ BASE)
+        split = np.isin(anchor, frequent) if len(frequent) else np.zeros(len(first), bool)
+        if split.any():
+            own = np.repeat(first[split], count[split]) + _counting(count[split])
+            anchor = np.concatenate([anchor[~split], mix(range_hashes(sums, own, own + LENGTH))])
+            first, count = np.concatenate([first[~split], own]), np.concatenate([count[~split], np.ones(len(own), np.int64)])
+        rows = np.empty(len(first), SEGMENT)
+        rows["anchor"] = anchor
+        # The mixed hashes of all pieces as long as an anchor, added up, follow from the bytes in another way than the content's hash.
+        pieces = np.append(np.uint64(0), np.cumsum(hashes))
+        rows["check"] = pieces[first + count + LENGTH - ANCHOR] - pieces[first]
         rows["content"] = mix(range_hashes(sums, first, first + count + LENGTH - 1) + (anchors[first] - first).astype(np.uint64) * BASE)
         rows["doc"], rows["start"], rows["count"] = docs[text[first]], begin + first - offsets[text[first]], count
         found.append(rows)
@@ -104,16 +122,31 @@ def _spans(segments: np.ndarray) -> np.ndarray:
 
 def earliest(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The earliest of each set of equal segments, by anchor; and the spans of the others."""
-    segments = segments[np.lexsort((segments["start"], segments["doc"], segments["content"], segments["anchor"]))]
+    segments = segments[np.lexsort([segments[c] for c in ("start", "doc", "check", "content", "anchor")])]
     new = np.ones(len(segments), bool)
-    new[1:] = (segments["anchor"][1:] != segments["anchor"][:-1]) | (segments["content"][1:] != segments["content"][:-1])
+    new[1:] = np.any([segments[c][1:] != segments[c][:-1] for c in ("anchor", "content", "check")], axis=0)
     first = np.flatnonzero(new)
     source = np.repeat(first, np.diff(np.append(first, len(segments))))
     later = (segments["doc"] != segments["doc"][source]) | (segments["start"] != segments["start"][source])
     return segments[first], joined_spans(_spans(segments[later]))
 
 
-def _posted(buckets: int):
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last, data, offsets in text_blocks(batch.column(0)):
+            segments = text_segments(data, offsets, np.zeros(last - first, np.int64), np.empty(0, np.uint64))
+            yield pa.record_batch([pa.array(segments[c].view(np.int64)) for c in ("anchor", "content")], ["anchor", "content"])
+
+
+def frequent_anchors(texts: DataFrame, frequent: int, sampled: int) -> np.ndarray:
+    """Anchors with more than about ``frequent`` different segments, from one in ``sampled`` documents."""
+    some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(sampled)) == 0).select("text")
+    counts = some.mapInArrow(_contents, "anchor long, content long").distinct().groupBy("anchor").count()
+    found = counts.where(F.col("count") * sampled > frequent).orderBy(F.desc("count"), "anchor").limit(LISTED).collect()
+    return np.array([r["anchor"] for r in found], np.int64).view(np.uint64)
+
+
+def _posted(buckets: int, frequent: np.ndarray):
     def packed(parts: list) -> pa.RecordBatch:
         rows, repeats = earliest(np.concatenate(parts))
         bucket = (rows["anchor"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
@@ -127,7 +160,7 @@ def _posted(buckets: int):
         for batch in batches:
             docs = batch.column(0).to_numpy()
             for first, last, data, offsets in text_blocks(batch.column(1)):
-                parts.append(text_segments(data, offsets, docs[first:last]))
+                parts.append(text_segments(data, offsets, docs[first:last], frequent))
                 n += len(parts[-1])
                 if n >= SEGMENTS_AT_ONCE:
                     yield packed(parts)
@@ -286,7 +319,9 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Without a needless cast, both joins read the same plan, and Spark shuffles the texts once for both.
+    doc_id = F.col("doc_id") if dict(docs.dtypes)["doc_id"] == "bigint" else F.col("doc_id").cast("long").alias("doc_id")
+    return docs.where("doc_id IS NOT NULL").select(doc_id, "text")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -295,7 +330,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     limit_batches(docs.sparkSession)
     texts = _identified(docs)
     buckets = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_TEXT) or 1
-    posted = texts.mapInArrow(_posted(buckets), "bucket int, segments binary, repeats binary")
+    posted = texts.mapInArrow(_posted(buckets, frequent_anchors(texts, FREQUENT, SAMPLED)), "bucket int, segments binary, repeats binary")
     columns = "doc long, start long, end long, anchor long"
     met = posted.groupBy("bucket").applyInArrow(_met, columns).checkpoint()
     wanted = met.where("anchor <> 0").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("start", "end", "anchor")).alias("wanted"))

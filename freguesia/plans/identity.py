@@ -50,6 +50,9 @@ def probable_same_customer(stg_customers: DataFrame) -> DataFrame:
     Names are compared once for each town, not once for each customer. Two names with one character replaced are equal
     once that place is masked; if one has a character more, it equals the other without it. So names meet by such
     variants, and no two names of a town are compared without reason.
+
+    Each name has as many variants as characters, which Spark's size estimates leave out. The joins are therefore told to
+    shuffle, or variants of a mid-sized table would be gathered in the driver to be broadcast.
     """
     plain = stg_customers.select("customer_id", *[plain_text(c).alias(c) for c in ("customer_name", "city", "state")])
     people = plain.dropna().select("customer_id", F.struct("city", "state").alias("town"), F.col("customer_name").alias("name")).distinct()
@@ -62,13 +65,13 @@ def probable_same_customer(stg_customers: DataFrame) -> DataFrame:
     def met(left: DataFrame, right: DataFrame) -> DataFrame:
         # The distance is measured as well, for the rare case of equal hashes.
         near = (F.col("a.town") == F.col("b.town")) & (F.levenshtein(F.col("a.name"), F.col("b.name"), 1) == 1)
-        return left.alias("a").join(right.alias("b"), (F.col("a.key") == F.col("b.key")) & near).select("a.town", F.col("a.name").alias("name"), F.col("b.name").alias("other"))
+        return left.alias("a").join(right.alias("b").hint("merge"), (F.col("a.key") == F.col("b.key")) & near).select("a.town", F.col("a.name").alias("name"), F.col("b.name").alias("other"))
 
     typos = met(masked, masked).unionByName(met(shorter, whole)).where("name <> other").distinct()
     one = people.withColumnRenamed("customer_id", "one")
     two = people.select(F.col("customer_id").alias("two"), "town", F.col("name").alias("other"))
-    equal = one.join(two.withColumnRenamed("other", "name"), ["town", "name"]).select("one", "two", F.lit(0).alias("edits"))
-    close = typos.join(one, ["town", "name"]).join(two, ["town", "other"]).select("one", "two", F.lit(1).alias("edits"))
+    equal = one.join(two.withColumnRenamed("other", "name").hint("merge"), ["town", "name"]).select("one", "two", F.lit(0).alias("edits"))
+    close = typos.join(one.hint("merge"), ["town", "name"]).join(two.hint("merge"), ["town", "other"]).select("one", "two", F.lit(1).alias("edits"))
     pairs = equal.where("one < two").unionByName(close.where("one <> two"))
     return pairs.groupBy(F.least("one", "two").alias("customer_a"), F.greatest("one", "two").alias("customer_b")).agg(F.min("edits").alias("name_edits"))
 

@@ -58,6 +58,12 @@ def test_one_typing_error_apart(spark):
     assert found == same | close
 
 
+def test_name_variants_are_not_broadcast(spark):
+    pairs = identity.probable_same_customer(stage_customers(raw(spark, "raw_customers", [customer(1, "Ana Souza"), customer(2, "Ana Sousa")])))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def shop(spark, baskets):
     """One delivered order of one unit per product for each (customer, day, products)."""
     placed = [(i, c, "entregue", 1.0, ts("2024-01-01 00:00:00") + dt.timedelta(days=day)) for i, (c, day, _) in enumerate(baskets)]

@@ -16,6 +16,10 @@ _WIDENINGS = {
 }
 
 
+#: Bytes of stored or shuffled rows that one task takes, at most. Compressed rows take many times that in memory.
+TASK_BYTES = 8_000_000
+
+
 class SchemaMismatchError(ValueError):
     """A raw file has a column that cannot be read as its declared type."""
 
@@ -45,12 +49,31 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
         raise SchemaMismatchError(f"{name} cannot be read as declared: " + "; ".join(problems))
 
 
+def limit_tasks(spark: SparkSession, path: str) -> None:
+    """Lets the number of tasks grow with the table at ``path``, not the rows of each task.
+
+    Lowers the session's limits for a task's share of files and shuffles, and raises the number of shuffle partitions
+    that adaptive execution starts from. Settings that are already stricter stay.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        if as_bytes(spark.conf.get(name)) > TASK_BYTES:
+            spark.conf.set(name, str(TASK_BYTES))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    size = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+    # Joined tables and the columns made on the way are shuffled too.
+    needed, name = 2 * size // TASK_BYTES, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if needed > int(spark.conf.get(name, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(name, str(needed))
+
+
 def read_raw(spark: SparkSession, tables_dir: str, name: str, validate: bool = True) -> DataFrame:
     """One raw table with its declared schema; the file's own schema is checked first."""
     declared = RAW_SCHEMAS[name]
     path = raw_path(tables_dir, name)
     if validate:
         check_schema(name, spark.read.parquet(path).schema, declared)
+    limit_tasks(spark, path)
     return spark.read.schema(declared).parquet(path)
 
 

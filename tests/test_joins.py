@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from freguesia.operators.joins import join_dimension
+from freguesia.sources import raw
 
 
 def plan_of(df) -> str:
@@ -22,3 +25,17 @@ def test_both_paths_agree(spark):
         assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_larger_tables_get_more_tasks_not_larger_ones(spark, sf001, monkeypatch):
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
+    before = {name: spark.conf.get(name, None) for name in names}
+    monkeypatch.setattr(raw, "TASK_BYTES", 20_000)
+    try:
+        lines = raw.read_raw(spark, sf001, "raw_order_items")
+        size = os.path.getsize(f"{sf001}/raw_order_items.parquet")
+        assert lines.rdd.getNumPartitions() >= size // 20_000
+        assert [spark.conf.get(name) for name in names] == ["20000", "20000", str(2 * size // 20_000)]
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -1,8 +1,9 @@
 """Products that a customer hasn't bought yet but probably would, learned from what all customers buy.
 
-The customer-product matrix is factorised by alternating least squares for implicit feedback. Every customer is then
-compared with the whole catalogue, whose factors are small and do not grow with the orders; products already bought are
-left out before the best are taken, so each customer gets a full list.
+The customer-product matrix is factorised by alternating least squares for implicit feedback. Every customer then gets
+the best of the whole catalogue. Products are grouped by their factors, and groups that cannot hold one of the best are
+skipped, so the work grows more slowly than customers times products. Products already bought are left out before the
+best are taken, so each customer gets a full list.
 
 The backtest hides each customer's last order and counts how many customers buy something there that was recommended.
 """
@@ -10,6 +11,7 @@ The backtest hides each customer's last order and counts how many customers buy
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,9 @@ log = logging.getLogger(__name__)
 #: Products whose factors every task may hold; a few bytes each.
 MOST_PRODUCTS = 2_000_000
 #: Scores that a task holds at once.
-SCORES_AT_ONCE = 4_000_000
+SCORES_AT_ONCE = 100_000
+#: Purchases in a block of the factorisation, at most.
+BLOCK_PURCHASES = 2_000_000
 
 
 def purchases(orders: DataFrame, stg_order_items: DataFrame, products: DataFrame) -> DataFrame:
@@ -38,24 +42,89 @@ def purchases(orders: DataFrame, stg_order_items: DataFrame, products: DataFrame
     return orders.select("order_id", "customer_id").join(lines, "order_id").select("customer_id", "product_id").distinct()
 
 
-def _best(ids: np.ndarray, factors: np.ndarray, top: int):
-    """The ``top`` products of each customer that aren't among ``bought``; ``ids`` are in order."""
+class Cells:
+    """Products in groups of close factors, so that a customer needs the scores of a few groups only.
+
+    No product of a group scores higher than the best corner of the box around the group's factors.
+    """
+
+    def __init__(self, ids: np.ndarray, factors: np.ndarray):
+        self.ids = ids
+        groups = list(self._halves(factors, np.arange(len(ids)), max(16, math.isqrt(len(ids)) // 4)))
+        self.size = max(map(len, groups))
+        self.low, self.high = (np.stack([edge(factors[g], axis=0) for g in groups]) for edge in (np.min, np.max))
+        # Groups are filled up to one size with places of no product, -1.
+        self.places = np.full((len(groups), self.size), -1)
+        self.group, self.offset = np.empty((2, len(ids)), np.int64)
+        for n, g in enumerate(groups):
+            self.places[n, : len(g)], self.group[g], self.offset[g] = g, n, np.arange(len(g))
+        self.factors = np.where(self.places >= 0, factors.T[:, self.places], 0.0)
+
+    def _halves(self, factors: np.ndarray, at: np.ndarray, size: int) -> Iterator[np.ndarray]:
+        """Halves products along their widest factor until groups have at most ``size``."""
+        if len(at) <= size:
+            yield at
+            return
+        at = at[np.argsort(factors[at, np.ptp(factors[at], axis=0).argmax()], kind="stable")]
+        yield from self._halves(factors, at[: len(at) // 2], size)
+        yield from self._halves(factors, at[len(at) // 2 :], size)
+
+    def best(self, users: np.ndarray, owner: np.ndarray, bought: np.ndarray, top: int, look: int = 24) -> Iterator[tuple[np.ndarray, ...]]:
+        """The ``top`` products of each row of ``users`` but those bought: parts of (row, rank, product, score).
+
+        ``owner`` holds the rows, in order, and ``bought`` the places in ``ids`` of what they bought. Rows for which any
+        group outside the ``look`` most promising ones might hold a better product are searched again in more groups.
+        """
+        look = min(look, len(self.places))
+        step = max(1, SCORES_AT_ONCE // (look * self.size))
+        for begin in range(0, len(users), step):
+            some = users[begin : begin + step]
+            mine = slice(*np.searchsorted(owner, [begin, begin + len(some)]))
+            row, item = owner[mine] - begin, bought[mine]
+            limits = np.maximum(some, 0) @ self.high.T + np.minimum(some, 0) @ self.low.T
+            order = np.argpartition(-limits, min(look, limits.shape[1] - 1), axis=1)
+            groups = order[:, :look]
+            scores = sum(some[:, d, None, None] * f[groups] for d, f in enumerate(self.factors))
+            scores[self.places[groups] < 0] = -np.inf
+            slot = np.full(limits.shape, -1)
+            np.put_along_axis(slot, groups, np.arange(look)[None], axis=1)
+            at = slot[row, self.group[item]]
+            seen = at >= 0
+            scores[row[seen], at[seen], self.offset[item[seen]]] = -np.inf
+            scores = scores.reshape(len(some), -1)
+            k = min(top, scores.shape[1])
+            last = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
+            done = np.ones(len(some), bool)
+            if look < limits.shape[1]:
+                # Equal scores elsewhere may belong to smaller ids; the margin covers rounding.
+                beyond = np.take_along_axis(limits, order[:, look : look + 1], axis=1)[:, 0]
+                done = beyond + 1e-12 * np.abs(limits).max(axis=1) < last
+            r, c = np.nonzero((scores >= last[:, None]) & (scores > -np.inf) & done[:, None])
+            product, score = self.ids[self.places[groups[r, c // self.size], c % self.size]], scores[r, c]
+            ranked = np.lexsort((product, -score, r))
+            r, product, score = r[ranked], product[ranked], score[ranked]
+            rank = np.arange(len(r)) - np.searchsorted(r, r) + 1
+            keep = rank <= top
+            yield r[keep] + begin, rank[keep], product[keep], score[keep]
+            if not done.all():
+                again = np.flatnonzero(~done)
+                open_ = ~done[row]
+                for r, *found in self.best(some[again], np.searchsorted(again, row[open_]), item[open_], top, 4 * look):
+                    yield again[r] + begin, *found
+
+
+def _best(cells: Cells, top: int):
+    """The ``top`` products of each customer that aren't among ``bought``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for begin in range(0, len(batch), step := max(1, SCORES_AT_ONCE // len(ids))):
-                part = batch.iloc[begin : begin + step]
-                scores = np.stack(part["features"].to_numpy()) @ factors.T
-                rows = []
-                for customer, bought, score in zip(part["customer_id"], part["bought"], scores):
-                    score[np.searchsorted(ids, bought)] = -np.inf
-                    k = min(top, len(ids) - len(bought))
-                    if k:
-                        at = np.flatnonzero(score >= np.partition(score, -k)[-k])
-                        # Products are in order of id, so a stable sort leaves ties to the smaller one.
-                        at = at[np.argsort(-score[at], kind="stable")][:k]
-                        rows += zip([customer] * k, range(1, k + 1), ids[at].tolist(), score[at].tolist())
-                yield pd.DataFrame(rows, columns=["customer_id", "rank", "product_id", "score"])
+            if len(batch):
+                customers = batch["customer_id"].to_numpy()
+                owner = np.repeat(np.arange(len(batch)), batch["bought"].map(len))
+                bought = np.searchsorted(cells.ids, np.concatenate(batch["bought"].to_numpy()))
+                users = np.stack(batch["features"].to_numpy()).astype(float)
+                row, rank, product, score = map(np.concatenate, zip(*cells.best(users, owner, bought, top)))
+                yield pd.DataFrame({"customer_id": customers[row], "rank": rank, "product_id": product, "score": score})
 
     return run
 
@@ -75,14 +144,19 @@ def recommend(bought: DataFrame, products: DataFrame, top: int = 10, factors: in
     items = spark.createDataFrame(pd.DataFrame({"product_id": ids, "item": np.arange(len(ids))}))
     matrix = bought.join(F.broadcast(items), "product_id").join(numbered, "customer_id")
     matrix = matrix.select(F.col("user").cast("int"), F.col("item").cast("int"), F.lit(1.0).cast("float").alias("rating"))
-    model = ALS(rank=factors, maxIter=10, regParam=0.3, alpha=10.0, implicitPrefs=True, userCol="user", itemCol="item", seed=seed).fit(matrix)
+    blocks = max(10, math.ceil(bought.count() / BLOCK_PURCHASES))
+    als = ALS(rank=factors, maxIter=10, regParam=0.3, alpha=10.0, implicitPrefs=True, userCol="user", itemCol="item", seed=seed)
+    model = als.setNumBlocks(blocks).fit(matrix)
     known = np.zeros((len(ids), factors), np.float64)
+    sold = np.zeros(len(ids), bool)
     for item, row in model.itemFactors.collect():
-        known[item] = row
+        known[item], sold[item] = row, True
+    # Products that nobody bought all score 0, so only the first of them can be recommended.
+    useful = np.sort(np.concatenate([np.flatnonzero(sold), np.flatnonzero(~sold)[:top]]))
     # No more products for a customer than the catalogue has.
     baskets = bought.groupBy("customer_id").agg(F.collect_list("product_id").alias("bought"))
     users = model.userFactors.withColumnRenamed("id", "user").join(numbered, "user").join(baskets, "customer_id")
-    return users.select("customer_id", "features", "bought").mapInPandas(_best(ids, known, top), schema)
+    return users.select("customer_id", "features", "bought").mapInPandas(_best(Cells(ids[useful], known[useful]), top), schema)
 
 
 def product_recommendations(stg_orders: DataFrame, stg_order_items: DataFrame, raw_products: DataFrame, top: int = 10) -> tuple[DataFrame, float]:

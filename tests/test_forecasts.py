@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,27 @@ def test_a_small_catalogue_gives_short_lists(spark):
     assert counts == {1: 1, 2: 2, 3: 3} and found.where("backtest").count() == 0
 
 
+def test_the_best_products_are_found_without_scoring_all(monkeypatch):
+    draw = np.random.default_rng(5)
+    products, customers = 20_000, 100
+    # Factors with few different values give many equal scores.
+    factors, users = draw.integers(0, 12, (products, 4)) / 4.0, draw.integers(-1, 5, (customers, 4)) / 4.0
+    owner, bought = np.repeat(np.arange(customers), 30), draw.integers(0, products, customers * 30)
+    scored, search = [], recommend.Cells.best
+
+    def counted(self, rows, owner, bought, top, look=24):
+        scored.append(len(rows) * min(look, len(self.places)) * self.size)
+        return search(self, rows, owner, bought, top, look)
+
+    monkeypatch.setattr(recommend.Cells, "best", counted)
+    found = [r for part in recommend.Cells(np.arange(products) + 7, factors).best(users, owner, bought, 10) for r in zip(*map(np.ndarray.tolist, part))]
+    scores = users @ factors.T
+    scores[owner, bought] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    assert sorted(found) == [(c, k + 1, p + 7, scores[c, p]) for c in range(customers) for k, p in enumerate(best[c].tolist())]
+    assert sum(scored) < customers * products / 2
+
+
 def test_demand_follows_the_weeks_pattern(spark):
     start = ts("2024-01-01 00:00:00")
     rows = [(None if k % 2 else "a", start + dt.timedelta(days=d, hours=k), 30 if d % 7 == 5 else 10) for d in range(200) for k in range(2)]

@@ -50,7 +50,8 @@ def fit_lapse_model(train: DataFrame, settings: ModelSettings) -> PipelineModel:
     rows = train.count()
     if not rows:
         raise ValueError("no customer had ordered by the training snapshot; choose a later as_of")
-    dealt = train.repartition(training_partitions(rows), "customer_id").sortWithinPartitions("customer_id", *settings.features)
+    partitions = training_partitions(rows, train.sparkSession.sparkContext.defaultParallelism)
+    dealt = train.repartition(partitions, "customer_id").sortWithinPartitions("customer_id", *settings.features)
     constants = scaling_constants(dealt, settings.features).orderBy("position").collect()
     return churn_pipeline(constants, settings).fit(dealt.withColumn("label", F.col(LABEL).cast("double")))
 

@@ -129,8 +129,10 @@ def scaler(constants: list) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
 
 
-def training_partitions(rows: int) -> int:
-    return max(1, math.ceil(rows / TRAIN_ROWS_PER_PARTITION))
+def training_partitions(rows: int, cores: int) -> int:
+    """Partitions for ``rows``; beyond one for each core a multiple of the cores, since every tree waits for the last task."""
+    needed = max(1, math.ceil(rows / TRAIN_ROWS_PER_PARTITION))
+    return needed if needed <= cores else max(1, round(needed / cores)) * cores
 
 
 def churn_pipeline(constants: list, settings: ModelSettings) -> Pipeline:
@@ -150,7 +152,7 @@ def churn_pipeline(constants: list, settings: ModelSettings) -> Pipeline:
 
 def fit_churn_model(train: DataFrame, constants: list, settings: ModelSettings) -> PipelineModel:
     rows = train.count()
-    labelled = train.withColumn("label", F.col(LABEL).cast("double")).repartition(training_partitions(rows))
+    labelled = train.withColumn("label", F.col(LABEL).cast("double")).repartition(training_partitions(rows, train.sparkSession.sparkContext.defaultParallelism))
     return churn_pipeline(constants, settings).fit(labelled)
 
 
@@ -175,20 +177,21 @@ def train_churn_model(features: DataFrame, folder: str, settings: ModelSettings
     """
     split = stratified_split(features, LABEL, "customer_id", settings.test_fraction, settings.seed)
     train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
     scaling = scaling_constants(train, settings.features)
     constants = scaling.orderBy("position").collect()
     model = fit_churn_model(train, constants, settings)
     model.save(f"{folder}/model")
-    held_out = score(model, test).withColumn("prediction", (F.col("churn_probability") >= 0.5).cast("int"))
+    spark = features.sparkSession
+    score(model, split, keep=["total_spent", "split"]).write.parquet(f"{folder}/scored")
+    # The stored scores are evaluated, so that no row goes through all trees again.
+    scored = spark.read.parquet(f"{folder}/scored")
+    held_out = scored.where("split = 'test'").withColumn("prediction", (F.col("churn_probability") >= 0.5).cast("int"))
     auc = roc_auc(held_out, LABEL, "churn_probability")
     report = classification_report(held_out, LABEL, "prediction")
     log.info("held-out ROC AUC %.4f", auc)
     log.info("classification report: %s", {r["metric"]: r["value"] for r in report.collect()})
-    spark = features.sparkSession
-    score(model, split, keep=["total_spent", "split"]).write.parquet(f"{folder}/scored")
     spark.createDataFrame([("roc_auc", auc)], "metric string, value double").unionByName(report).write.parquet(f"{folder}/metrics")
-    return ChurnRun(model, folder, split, scaling, spark.read.parquet(f"{folder}/scored"), auc, report, settings)
+    return ChurnRun(model, folder, split, scaling, scored, auc, report, settings)
 
 
 def risk_band_counts(mart: DataFrame) -> DataFrame:

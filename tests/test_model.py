@@ -105,6 +105,10 @@ def test_class_quotas(sizes, held_out):
     assert class_quotas({0: sizes[0], 1: sizes[1]}, 0.2) == {0: held_out[0], 1: held_out[1]}
 
 
+def test_training_tasks_fill_all_cores():
+    assert [model.training_partitions(rows, 12) for rows in (0, 500_000, 2_500_000, 14_400_000)] == [1, 3, 12, 72]
+
+
 def test_scaling_matches_a_direct_computation(spark):
     rows = [(1.0, None), (3.0, 0.0), (5.0, 0.0)]
     found = {r["feature"]: r for r in model.scaling_constants(spark.createDataFrame(rows, "a double, b double"), ["a", "b"]).collect()}

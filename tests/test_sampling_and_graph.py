@@ -84,3 +84,16 @@ def test_identity_clusters_ignore_case_and_spaces(spark):
     customers = spark.createDataFrame(rows, "customer_id long, email string")
     got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in customer_identity_clusters(customers).collect()}
     assert got == {3: (3, 3), 5: (3, 3), 9: (3, 3), 4: (4, 1), 7: (7, 1)}
+
+
+def test_split_makes_its_rows_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def label(i):
+        made.add(1)
+        return i % 2
+
+    rows = spark.range(40).withColumn("label", label("id"))
+    assert stratified_split(rows, "label", "id").where("split = 'test'").count() == 8
+    assert made.value == 40

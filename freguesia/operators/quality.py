@@ -72,8 +72,12 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def exact_duplicates(raw: DataFrame, table_name: str) -> DataFrame:
-    """Distinct row values that occur more than once, and the rows beyond the first copies."""
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    """Distinct row values that occur more than once, and the rows beyond the first copies.
+
+    Rows are shuffled before they are grouped. Hardly any are equal, so grouping them where they are read would only
+    hold every row of a file's row group in memory, and a row group can't be divided between tasks.
+    """
+    copies = raw.repartition(*raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
     return copies.agg(
         F.lit(table_name).alias("table_name"),
         F.count_if(F.col("__copies") > 1).alias("repeated_rows"),

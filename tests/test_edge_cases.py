@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from freguesia.operators.quality import exact_duplicates
 from freguesia.plans.churn import CHURN_FEATURE_COLUMNS, build_churn_features
 from freguesia.plans.rfm import run_mart_rfm
 from freguesia.plans.quality import run_orphan_order_items, run_raw_data_quality_summary
@@ -57,3 +58,14 @@ def test_planted_violations_are_found(spark, edge_dir):
     assert summary[("bad_amount", "raw_orders")] == 2
     assert summary[("unknown_product", "raw_order_items")] == 0
     assert len(summary) == 13
+
+
+def test_repeated_rows_are_grouped_after_the_shuffle_only(spark):
+    """The task that reads a large row group must not hold all of its rows."""
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "A"), (None, None), (None, None), (None, None), (2, None)], "id long, name string")
+    repeated = exact_duplicates(rows, "t")
+    assert [tuple(r) for r in repeated.collect()] == [("t", 2, 3)]
+    plan = repeated._jdf.queryExecution().executedPlan().toString().splitlines()
+    steps = [line.strip(" :+-").split("(")[0].split(" ")[0] for line in reversed(plan)]
+    shuffle = next(i for i, step in enumerate(steps) if step == "Exchange")
+    assert not [step for step in steps[:shuffle] if "Aggregate" in step]

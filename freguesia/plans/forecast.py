@@ -20,7 +20,7 @@ from freguesia.functions.dates import as_of_lit
 from freguesia.operators.evaluation import roc_auc
 from freguesia.plans.churn import churn_features
 from freguesia.plans.common import Staged, staged_tables
-from freguesia.plans.model import LABEL, ModelSettings, churn_pipeline, scaling_constants, score, training_partitions
+from freguesia.plans.model import LABEL, ModelSettings, fit_churn_pipeline, scaling_constants, score, training_partitions
 from freguesia.session import DEFAULT_AS_OF, as_of_text, warehouse_folder
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def fit_lapse_model(train: DataFrame, settings: ModelSettings) -> PipelineModel:
     partitions = training_partitions(rows, train.sparkSession.sparkContext.defaultParallelism)
     dealt = train.repartition(partitions, "customer_id").sortWithinPartitions("customer_id", *settings.features)
     constants = scaling_constants(dealt, settings.features).orderBy("position").collect()
-    return churn_pipeline(constants, settings).fit(dealt.withColumn("label", F.col(LABEL).cast("double")))
+    return fit_churn_pipeline(dealt, constants, settings)
 
 
 def churn_forecast(staged: Staged, as_of, folder: str, settings: ModelSettings = ModelSettings()) -> tuple[DataFrame, float]:

@@ -4,9 +4,8 @@ Defaults: ten features in a fixed order (NULL as 0), an 80/20 split stratified b
 seed 42, standardisation with the training rows' mean and population deviation, and 200 trees of
 depth 4 with learning rate 0.05 and seed 42.
 
-The scaler is a ``SQLTransformer`` holding the fitted constants, so scaler, assembler and
-classifier are saved and loaded together as one ``PipelineModel`` and scoring later applies the
-same constants unchanged.
+The scaler is a ``SQLTransformer`` holding the fitted constants, so scaler and trees are saved and
+loaded together as one ``PipelineModel`` and scoring later applies the same constants unchanged.
 
 The label is a threshold on ``days_since_last_order``, one of the features, so the held-out AUC of
 the default model measures how well the trees relearn that threshold, not predictive skill. The
@@ -21,14 +20,14 @@ import math
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freguesia.functions.labels import HIGH_RISK, risk_band
+from freguesia.operators.boosting import fit_boosted_trees
 from freguesia.operators.evaluation import classification_report, roc_auc
 from freguesia.operators.ranking import add_tile
 from freguesia.operators.sampling import stratified_split
@@ -135,25 +134,18 @@ def training_partitions(rows: int, cores: int) -> int:
     return needed if needed <= cores else max(1, round(needed / cores)) * cores
 
 
-def churn_pipeline(constants: list, settings: ModelSettings) -> Pipeline:
-    """Scaler, assembler and trees, to be fitted on rows with a column ``label``."""
-    classifier = GBTClassifier(
-        featuresCol="features",
-        labelCol="label",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        seed=settings.seed,
-        maxBins=settings.max_bins,
-    )
-    assembler = VectorAssembler(inputCols=[f"z_{c}" for c in settings.features], outputCol="features")
-    return Pipeline(stages=[scaler(constants), assembler, classifier])
+def fit_churn_pipeline(train: DataFrame, constants: list, settings: ModelSettings) -> PipelineModel:
+    """Scaler and trees, fitted on all rows of ``train``."""
+    scaling = scaler(constants)
+    inputs = [f"z_{c}" for c in settings.features]
+    trees = fit_boosted_trees(scaling.transform(train), inputs, LABEL, settings.trees, settings.depth, settings.learning_rate, settings.max_bins)
+    return PipelineModel([scaling, trees])
 
 
 def fit_churn_model(train: DataFrame, constants: list, settings: ModelSettings) -> PipelineModel:
     rows = train.count()
-    labelled = train.withColumn("label", F.col(LABEL).cast("double")).repartition(training_partitions(rows, train.sparkSession.sparkContext.defaultParallelism))
-    return churn_pipeline(constants, settings).fit(labelled)
+    dealt = train.repartition(training_partitions(rows, train.sparkSession.sparkContext.defaultParallelism))
+    return fit_churn_pipeline(dealt, constants, settings)
 
 
 def score(model: PipelineModel, features: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -6,8 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from freguesia.operators.boosting import fit_boosted_trees
 from freguesia.operators.evaluation import classification_report, roc_auc
 from freguesia.plans.churn import build_churn_features
 from freguesia.operators.sampling import class_quotas
@@ -109,6 +114,18 @@ def test_training_tasks_fill_all_cores():
     assert [model.training_partitions(rows, 12) for rows in (0, 500_000, 2_500_000, 14_400_000)] == [1, 3, 12, 72]
 
 
+def test_trees_equal_those_of_mllib(spark, sf0001, scratch_dir):
+    inputs = model.WITHOUT_RECENCY
+    rows = build_churn_features(spark, sf0001).select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in inputs], "is_churned").coalesce(1).localCheckpoint()
+    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+    library = GBTClassifier(labelCol="is_churned", maxIter=5, maxDepth=3, stepSize=0.3).fit(assembled).transform(assembled)
+    PipelineModel([fit_boosted_trees(rows.repartition(3), inputs, "is_churned", 5, 3, 0.3)]).save(f"{scratch_dir}/trees")
+    ours = PipelineModel.load(f"{scratch_dir}/trees").transform(rows)
+    probabilities = lambda scored: [r[0] for r in scored.select(vector_to_array("probability")[1]).collect()]
+    assert probabilities(ours) == pytest.approx(probabilities(library), abs=1e-12)
+    assert len(set(probabilities(ours))) > 20
+
+
 def test_scaling_matches_a_direct_computation(spark):
     rows = [(1.0, None), (3.0, 0.0), (5.0, 0.0)]
     found = {r["feature"]: r for r in model.scaling_constants(spark.createDataFrame(rows, "a double, b double"), ["a", "b"]).collect()}

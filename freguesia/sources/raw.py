@@ -49,6 +49,13 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
         raise SchemaMismatchError(f"{name} cannot be read as declared: " + "; ".join(problems))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file or folder; 0 while there is none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getContentSummary(folder).getLength() if files.exists(folder) else 0
+
+
 def limit_tasks(spark: SparkSession, path: str) -> None:
     """Lets the number of tasks grow with the table at ``path``, not the rows of each task.
 
@@ -59,10 +66,8 @@ def limit_tasks(spark: SparkSession, path: str) -> None:
     for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
         if as_bytes(spark.conf.get(name)) > TASK_BYTES:
             spark.conf.set(name, str(TASK_BYTES))
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    size = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
     # Joined tables and the columns made on the way are shuffled too.
-    needed, name = 2 * size // TASK_BYTES, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    needed, name = 2 * stored_bytes(spark, path) // TASK_BYTES, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     if needed > int(spark.conf.get(name, None) or spark.conf.get("spark.sql.shuffle.partitions")):
         spark.conf.set(name, str(needed))
 
@@ -96,6 +101,7 @@ def stream_raw(spark: SparkSession, tables_dir: str, name: str, max_files_per_tr
     """
     path = raw_path(tables_dir, name)
     pattern = path[:-1] + f"[{path[-1]}]"
+    limit_tasks(spark, path)
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

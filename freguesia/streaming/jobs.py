@@ -29,13 +29,16 @@ from freguesia.operators.staging import (
 from freguesia.plans.reports import product_categories
 from freguesia.plans.rfm import score_rfm, segment_counts
 from freguesia.session import DEFAULT_AS_OF, fresh_folder
-from freguesia.sources.raw import read_raw, stream_raw
+from freguesia.sources.raw import raw_path, read_raw, stored_bytes, stream_raw
 from freguesia.sources.schemas import CANCELLED, RETURNED
 from freguesia.streaming.sinks import current_rows, latest_rows, start_append, start_merged, summed_rows
 
 # Catalogues up to this many products are broadcast to the line stream.
 MAX_BROADCAST_PRODUCTS = 2_000_000
 
+# Bytes of stored orders and lines for each part of the joined state. A task holds the matches of one part.
+STATE_BYTES = 16_000_000
+
 BY_CUSTOMER = latest_rows("customer_id")
 BY_DAY = latest_rows("day_start")
 UNITS = summed_rows("customer_id", "product_id")
@@ -120,7 +123,7 @@ def start_customer_item_stats(spark: SparkSession, tables_dir: str, base: str, m
     """Join the two streams on order id; a line may arrive before or after its order.
 
     Each micro-batch emits only new (order row, line) matches, reduced to units per
-    (customer, product) before they are written.
+    (customer, product) before they are written. The number of tasks grows with the tables that are there at the start.
     """
     orders = stage_orders(stream_raw(spark, tables_dir, "raw_orders", max_files_per_trigger)).select(
         "order_id", "customer_id"
@@ -132,7 +135,8 @@ def start_customer_item_stats(spark: SparkSession, tables_dir: str, base: str, m
         "customer_id", "product_id", F.col("quantity").alias("units"), F.lit(1).alias("lines")
     )
     out, ckpt = _paths(base)
-    return start_merged(pairs, out, ckpt, UNITS, mode="append", available_now=available_now)
+    partitions = sum(stored_bytes(spark, raw_path(tables_dir, name)) for name in ("raw_orders", "raw_order_items")) // STATE_BYTES
+    return start_merged(pairs, out, ckpt, UNITS, mode="append", available_now=available_now, partitions=partitions)
 
 
 def read_customer_item_stats(spark: SparkSession, base: str) -> DataFrame:

@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from freguesia.sources.raw import limit_tasks
+
 BATCH = "batch_id"
 SNAPSHOT_EVERY = 50
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -62,6 +65,7 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
 
 def current_rows(spark: SparkSession, out_dir: str, merge: Merge) -> DataFrame:
     """The merged rows of all batches so far."""
+    limit_tasks(spark, out_dir)
     rows = spark.read.parquet(out_dir)
     upto = latest_snapshot(spark, out_dir)
     if upto is not None:
@@ -70,25 +74,29 @@ def current_rows(spark: SparkSession, out_dir: str, merge: Merge) -> DataFrame:
     return merge(rows)
 
 
-def _start(writer: DataStreamWriter, spark: SparkSession, checkpoint_dir: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+def _start(writer: DataStreamWriter, spark: SparkSession, checkpoint_dir: str, available_now: bool, path: str | None = None, partitions: int = 0) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     # A query copies the session's settings when it starts.
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    settings = {STATE_STORE: ROCKSDB, SHUFFLE_PARTITIONS: str(max(partitions, int(spark.conf.get(SHUFFLE_PARTITIONS))))}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         return writer.start(path)
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
-def start_merged(rows: DataFrame, out_dir: str, checkpoint_dir: str, merge: Merge, mode: str = "update", available_now: bool = True) -> StreamingQuery:
+def start_merged(rows: DataFrame, out_dir: str, checkpoint_dir: str, merge: Merge, mode: str = "update", available_now: bool = True, partitions: int = 0) -> StreamingQuery:
     """Write each micro-batch to a folder of its own, for ``current_rows``.
 
     In mode ``append`` a batch is merged before it is written; in mode ``update`` its keys are distinct already.
+    A new query keeps its state in at least ``partitions`` parts; one that is resumed keeps the number it began with.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -98,7 +106,7 @@ def start_merged(rows: DataFrame, out_dir: str, checkpoint_dir: str, merge: Merg
         if (batch_id + 1) % SNAPSHOT_EVERY == 0 and latest_snapshot(spark, out_dir) != batch_id:
             current_rows(spark, out_dir, merge).write.mode("overwrite").parquet(f"{_snapshots(out_dir)}/{BATCH}={batch_id}")
 
-    return _start(rows.writeStream.outputMode(mode).foreachBatch(write), rows.sparkSession, checkpoint_dir, available_now)
+    return _start(rows.writeStream.outputMode(mode).foreachBatch(write), rows.sparkSession, checkpoint_dir, available_now, partitions=partitions)
 
 
 def start_append(rows: DataFrame, out_dir: str, checkpoint_dir: str, partition_by: list[str] | None = None, available_now: bool = True) -> StreamingQuery:

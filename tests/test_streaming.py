@@ -142,3 +142,15 @@ def test_state_is_kept_in_rocksdb(spark, sf0001, stream_dirs):
     jobs._run(query)
     assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
     assert spark.conf.get(sinks.STATE_STORE, None) == before
+
+
+def test_tasks_of_the_joined_streams_grow_with_the_tables(spark, sf0001, stream_dirs, monkeypatch):
+    _, state = stream_dirs
+    before = spark.conf.get(sinks.SHUFFLE_PARTITIONS)
+    monkeypatch.setattr(jobs, "STATE_BYTES", sum(os.path.getsize(f"{sf0001}/{name}.parquet") for name in ("raw_orders", "raw_order_items")) // 7)
+    query = jobs.start_customer_item_stats(spark, sf0001, state)
+    jobs._run(query)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 7
+    assert spark.conf.get(sinks.SHUFFLE_PARTITIONS) == before
+    staged = staged_tables(spark, sf0001)
+    assert spark_rows(jobs.read_customer_item_stats(spark, state)) == spark_rows(customer_item_stats(staged.orders, staged.order_items))

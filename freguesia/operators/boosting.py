@@ -27,7 +27,7 @@ from freguesia.session import checkpoint_root
 # Quantiles of a feature, over all rows, among which its bounds are chosen.
 QUANTILES = 10_000
 # Trees after which the rows' margins are stored, so that a lost executor doesn't replay all trees. They are first stored
-# before the first tree: passes over rows that still hang on the whole query that made them take about twice as long.
+# before the first tree, so that it doesn't repeat the query that made the rows either.
 CHECKPOINT_EVERY = 50
 
 Tree = tuple[list[int], list[int], list[float]]  # of each inner node the feature and the last bin that goes left; the leaves' values
